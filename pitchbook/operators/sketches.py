@@ -1,0 +1,65 @@
+"""Frequent items in one pass: Misra-Gries summaries built per partition and merged.
+
+Each task keeps at most ``capacity`` counters for the values it reads.  When
+a summary grows past its capacity, every counter drops by the
+``capacity + 1``-th largest count and the non-positive ones go.  Summed over
+partitions, an estimate undercounts the true count by at most
+``rows / (capacity + 1)`` and never overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchbook.sources.sinks import cut_lineage
+
+
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def summarize(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """One summary per partition: ``(value, estimate)`` rows plus a NULL-value row with the row count."""
+    out_type = df.schema[column].dataType.simpleString()
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            counts = counts.add(pdf[column].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 2 * capacity:
+                counts = _shrink(counts, capacity)
+        counts = _shrink(counts, capacity)
+        yield pd.DataFrame({column: counts.index.to_numpy(), "_est": counts.to_numpy(dtype="int64"), "_rows": 0})
+        yield pd.DataFrame({column: pd.array([None], dtype="Int64"), "_est": [0], "_rows": [rows]})
+
+    return df.select(column).mapInPandas(per_partition, f"{column} {out_type}, _est long, _rows long")
+
+
+def frequent_items(
+    df: DataFrame, column: str, at_least: float, limit: int, capacity: int = 2000
+) -> DataFrame:
+    """Values whose estimated count reaches ``at_least`` of all rows, largest first, at most ``limit``.
+
+    Returns ``column, est`` where ``est`` is the merged Misra-Gries estimate.
+    Every value with a true share of at least ``at_least + 1/(capacity+1)``
+    is returned; none with a share below ``at_least``.
+    """
+    summaries = cut_lineage(summarize(df, column, capacity))
+    total = summaries.agg(F.sum("_rows")).first()[0] or 0
+    merged = (
+        summaries.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.sum("_est").alias("est"))
+        .where(F.col("est") >= F.lit(at_least * total))
+    )
+    return merged.orderBy(F.col("est").desc(), F.col(column).asc()).limit(limit)
