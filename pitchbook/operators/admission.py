@@ -14,7 +14,10 @@ Two facts keep the fold small and parallel:
   at most ``hours``) can never clash, so each chain folds on its own.
 
 A chain holds one player's distinct matches of one stretch of the day, which
-is bounded by the schedule, not by how many rows the player has.
+is bounded by the schedule, not by how many rows the player has.  Chains are
+hash-distributed, sorted within their partition and folded in one
+``mapInPandas`` pass, so the Python work per row is a few comparisons and
+there is no per-group call overhead.
 """
 
 from __future__ import annotations
@@ -52,14 +55,47 @@ def fold_admissions(starts: Iterable[int], seed: Iterable[int], h: int) -> list[
 _FOLD_SCHEMA = "player_id long, match_id long, _ok boolean"
 
 
-def _fold_chain(h: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        seed = pdf.loc[pdf["_pre"], "_s"].to_numpy(dtype=np.int64)
-        todo = pdf.loc[~pdf["_pre"]].sort_values(["_at", "match_id"], kind="mergesort")
-        flags = fold_admissions(todo["_s"].to_numpy(dtype=np.int64), seed, h)
-        return pd.DataFrame(
-            {"player_id": todo["player_id"].to_numpy(), "match_id": todo["match_id"].to_numpy(), "_ok": flags}
-        )
+def _fold_frame(pdf: pd.DataFrame, h: int) -> pd.DataFrame:
+    """Decide the requests of whole chains in a frame sorted by player, chain, seeds first, arrival."""
+    player = pdf["player_id"].to_numpy()
+    chain = pdf["chain"].to_numpy()
+    pre = pdf["_pre"].to_numpy(dtype=bool)
+    n = len(pdf)
+    head = np.ones(n, dtype=bool)
+    head[1:] = (player[1:] != player[:-1]) | (chain[1:] != chain[:-1])
+    first = np.flatnonzero(head)
+    sizes = np.diff(np.append(first, n))
+    ok = np.repeat(sizes == 1, sizes) & ~pre
+    seconds = pdf["_s"].to_numpy(dtype=np.int64)
+    for i0, size in zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+        span = slice(i0, i0 + size)
+        requests = np.flatnonzero(~pre[span]) + i0
+        ok[requests] = fold_admissions(seconds[requests].tolist(), seconds[span][pre[span]].tolist(), h)
+    keep = ~pre
+    return pd.DataFrame({"player_id": player[keep], "match_id": pdf["match_id"].to_numpy()[keep], "_ok": ok[keep]})
+
+
+def _fold_sorted(h: int):
+    """Fold each chain of a partition sorted by player, chain, seeds first, then arrival.
+
+    Chains arrive whole and in order, so each Arrow batch is decided except its
+    last chain, which may continue in the next batch and is carried over.
+    """
+
+    def fold(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = (pdf["player_id"] == pdf["player_id"].iat[-1]) & (pdf["chain"] == pdf["chain"].iat[-1])
+            carry = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                yield _fold_frame(done, h)
+        if carry is not None and len(carry):
+            yield _fold_frame(carry, h)
 
     return fold
 
@@ -108,8 +144,9 @@ def admit(requests: DataFrame, hours: float = 4, admitted_before: DataFrame | No
 
     decided = (
         chain_ids(items, "player_id", "_s", h)
-        .groupBy("player_id", "chain")
-        .applyInPandas(_fold_chain(h), _FOLD_SCHEMA)
+        .repartition("player_id", "chain")
+        .sortWithinPartitions("player_id", "chain", F.col("_pre").desc(), "_at", "match_id")
+        .mapInPandas(_fold_sorted(h), _FOLD_SCHEMA)
     )
     judged = ranked.join(decided, ["player_id", "match_id"], "left").withColumn(
         "decision", F.when((F.col("_rn") == 1) & F.col("_ok"), F.lit(ADMITTED)).otherwise(F.lit(CLASH))
