@@ -29,7 +29,8 @@ from pitchbook.functions.timecols import (
     shift,
 )
 from pitchbook.operators.intervals import close_pairs
-from pitchbook.operators.ranking import competition_rank, top_k_per_group
+from pitchbook.operators.ranking import competition_rank, consecutive_ids, top_k_per_group
+from pitchbook.sources.sinks import cut_lineage
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -331,26 +332,70 @@ FROM c ORDER BY times DESC, player_id LIMIT 10
 
 
 def top_companions_all(
-    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, weeks: int = 3, k: int = 10
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    weeks: int = 3,
+    k: int = 10,
+    crowd: int = 256,
 ) -> DataFrame:
     """For every player, the ``k`` players with most sign-up rows in the recent matches they share.
 
     Sign-ups are first collapsed to one row per (match, player) with its row
-    count, so a player's repeats cost one row, then matched per match.
+    count.  Matches with at most ``crowd`` distinct players are matched pair by
+    pair, which costs at most ``crowd`` rows per sign-up.  A bigger match is
+    never paired: what such matches add to a companion's count depends only on
+    which of them a player joined (the player's signature), so the counts are
+    summed once per signature and ranked with a distributed sort.  The top
+    ``k`` of a player are among their companions from ordinary matches and the
+    first ``k`` + (number of those companions) entries of their signature's
+    ranking, so every player reads a bounded prefix and the result is exact.
     """
     per_match = _recent_signups(spark, root, as_of, weeks).groupBy("match_id", "player_id").agg(
         F.count("*").alias("_n")
     )
-    companions = per_match.select("match_id", F.col("player_id").alias("companion_id"), "_n")
-    times = (
-        per_match.select("match_id", "player_id")
-        .join(companions, "match_id")
+    sizes = per_match.groupBy("match_id").agg(F.count("*").alias("_d"))
+    tagged = cut_lineage(per_match.join(sizes, "match_id").withColumn("_hot", F.col("_d") > crowd))
+    normal, hot = tagged.where(~F.col("_hot")), tagged.where(F.col("_hot"))
+
+    def members(df: DataFrame) -> DataFrame:
+        return df.select("match_id", F.col("player_id").alias("companion_id"), "_n")
+
+    shared = (
+        normal.select("match_id", "player_id")
+        .join(members(normal), "match_id")
         .groupBy("player_id", "companion_id")
-        .agg(F.sum("_n").alias("times"))
+        .agg(F.sum("_n").alias("_b"))
+    )
+    signature = hot.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("_sig"))
+    crowd_counts = (
+        signature.select("_sig").distinct()
+        .select("_sig", F.explode("_sig").alias("match_id"))
+        .join(members(hot), "match_id")
+        .groupBy("_sig", "companion_id")
+        .agg(F.sum("_n").alias("_a"))
+    )
+    ranked = consecutive_ids(crowd_counts, [F.col("_sig"), F.col("_a").desc(), F.col("companion_id")], name="_seq")
+    ranked = ranked.join(ranked.groupBy("_sig").agg(F.min("_seq").alias("_first")), "_sig").select(
+        "_sig", "companion_id", "_a", (F.col("_seq") - F.col("_first") + 1).alias("_rank")
+    )
+    widths = shared.groupBy("player_id").agg(F.count("*").alias("_s"))
+    prefix = (
+        signature.join(widths, "player_id", "left")
+        .select("player_id", "_sig",
+                F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_s"), F.lit(0)) + k)).alias("_rank"))
+        .join(ranked, ["_sig", "_rank"])
+        .join(shared, ["player_id", "companion_id"], "left_anti")
+        .select("player_id", "companion_id", F.col("_a").alias("times"))
+    )
+    from_shared = (
+        shared.join(signature, "player_id", "left")
+        .join(crowd_counts, ["_sig", "companion_id"], "left")
+        .select("player_id", "companion_id", (F.col("_b") + F.coalesce(F.col("_a"), F.lit(0))).alias("times"))
     )
     return top_k_per_group(
-        times, ["player_id"], [F.col("times").desc(), F.col("companion_id").asc()], k
-    ).select("player_id", "companion_id", "times", "position")
+        from_shared.unionByName(prefix), ["player_id"], [F.col("times").desc(), F.col("companion_id").asc()], k
+    ).select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
 
 
 TOP_COMPANIONS_ALL_SQL = """

@@ -35,3 +35,10 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, snap):
     root = snapshot(snap)
     assert_same(job(spark, root), run_sql(root, sql))
+
+
+@pytest.mark.parametrize("snap", SNAPSHOTS)
+@pytest.mark.parametrize("crowd", [2, 8, 30])
+def test_companions_of_crowded_matches_stay_exact(spark, snap, crowd):
+    root = snapshot(snap)
+    assert_same(booking.top_companions_all(spark, root, crowd=crowd), run_sql(root, booking.TOP_COMPANIONS_ALL_SQL))
