@@ -13,6 +13,7 @@ from pitchbook.functions.timecols import (
     ntz,
     shift,
     parse_day_month_time,
+    register_day_part,
     seconds_of_day,
     years_before,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "ntz",
     "shift",
     "parse_day_month_time",
+    "register_day_part",
     "seconds_of_day",
     "years_before",
 ]

@@ -80,6 +80,18 @@ def day_part(ts: Column | str) -> Column:
     return expr
 
 
+def register_day_part(spark) -> None:
+    """Make ``day_part(ts)`` callable from Spark SQL as a temporary SQL function.
+
+    The body is a SQL expression, so it is inlined into the plan like any
+    built-in function (no Python at run time).
+    """
+    cases = " ".join(f"WHEN hour(ts) < {below} THEN '{label}'" for label, below in DAY_PARTS)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION day_part(ts TIMESTAMP_NTZ) RETURNS STRING RETURN CASE {cases} END"
+    )
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the month of ``ts`` as a ``date``."""
     return F.trunc(F.to_date(_c(ts)), "month")

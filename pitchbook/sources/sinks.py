@@ -63,3 +63,14 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").format("parquet").save(path)
+
+
+def append_by_position(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Append ``df`` to the table at ``path``, matching its columns to ``columns`` by position.
+
+    This is ``INSERT INTO target SELECT ...``: the i-th column of ``df`` fills
+    the i-th target column whatever its name.
+    """
+    if len(df.columns) != len(columns):
+        raise ValueError(f"{len(df.columns)} columns given for {len(columns)} target columns")
+    append_rows(df.toDF(*columns), path)
