@@ -18,7 +18,9 @@ Exactly-once across restarts comes from the checkpoint plus idempotent sinks:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +53,17 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, first_by: str | None = None) -> None:
+    """Replace partition ``batch_id`` of the table at ``path`` with ``df``.
+
+    With ``first_by`` the table is partitioned by that column of ``df`` first,
+    then by the micro-batch id, so readers can prune on it.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*([first_by] if first_by else []), "batch_id")
         .parquet(path)
     )
 
@@ -183,25 +189,47 @@ GROUP BY mp.match_id, s.max_players
 DECISION_SCHEMA = "match_id bigint, player_id bigint, signed_at timestamp_ntz, start_time timestamp_ntz, decision string"
 SIGNUP_SCHEMA = "match_id bigint, player_id bigint, signed_at timestamp_ntz"
 PLACES_SCHEMA = "match_id bigint, signups bigint, places_left bigint"
+STATE_SCHEMA = "player_id bigint, start_time timestamp_ntz, start_day date"
 
 
 def _judge_batches(
     spark: SparkSession, root: str, decisions: str, hours: float
 ) -> Callable[[DataFrame, int], DataFrame]:
-    """Decide one micro-batch against the admitted rows of earlier micro-batches and publish it."""
+    """Decide one micro-batch against the admitted rows of earlier micro-batches and publish it.
+
+    The admitted start times (the state) are kept in their own table,
+    partitioned by start day and micro-batch.  A micro-batch reads only the
+    day partitions its own starts can clash with (the range from its first to
+    its last start day, widened by the clash window; two values reach the
+    driver), so the cost of a micro-batch follows the stretch of schedule it
+    touches, not the length of history.
+    """
     starts = read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"), "start_time")
+    state = f"{decisions}_admitted_starts"
+    reach = math.ceil(hours / 24)
 
     def judge(batch: DataFrame, batch_id: int) -> DataFrame:
-        admitted_before = (
-            earlier_batches(spark, decisions, DECISION_SCHEMA, batch_id)
-            .where(F.col("decision") == ADMITTED)
-            .select("player_id", "start_time")
-        )
         requests = batch.select("match_id", "player_id", "signed_at").join(starts, "match_id", "left")
+        lo, hi = requests.agg(F.min(F.to_date("start_time")), F.max(F.to_date("start_time"))).first()
+        admitted_before = None
+        if lo is not None:
+            admitted_before = (
+                earlier_batches(spark, state, STATE_SCHEMA, batch_id)
+                .where(F.col("start_day").between(lo - timedelta(days=reach), hi + timedelta(days=reach)))
+                .select("player_id", "start_time")
+            )
         decided = admit(requests, hours, admitted_before)
         write_batch_partition(decided.select("match_id", "player_id", "signed_at", "start_time", "decision"),
                               decisions, batch_id)
-        return published(spark, decisions, DECISION_SCHEMA).where(F.col("batch_id") == batch_id)
+        judged = published(spark, decisions, DECISION_SCHEMA).where(F.col("batch_id") == batch_id)
+        write_batch_partition(
+            judged.where(F.col("decision") == ADMITTED)
+            .select("player_id", "start_time", F.to_date("start_time").alias("start_day")),
+            state,
+            batch_id,
+            first_by="start_day",
+        )
+        return judged
 
     return judge
 
