@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +78,15 @@ def signup_ingest(
 
     stored = signups.where(F.col("signed_at") < ntz(as_of))
     batch = signups.where((F.col("signed_at") >= ntz(as_of)) & (F.col("signed_at") < ntz(shift(as_of, days=days))))
-    stored_known = stored.join(starts, "match_id").select("player_id", "start_time")
-    decided = admit(batch.join(starts.select("match_id", "start_time"), "match_id", "left"), hours, stored_known)
+    requests = batch.join(starts.select("match_id", "start_time"), "match_id", "left")
+    # Only stored sign-ups of matches starting near the batch's own starts can
+    # block it; the two bounds prune the match scan, and the few matches left
+    # filter the stored sign-ups without shuffling them.
+    lo, hi = requests.agg(F.min("start_time"), F.max("start_time")).first()
+    near_starts = starts.where(F.col("start_time").between(ntz(lo - timedelta(hours=hours)),
+                                                            ntz(hi + timedelta(hours=hours)))) if lo else starts.limit(0)
+    stored_known = stored.join(near_starts, "match_id").select("player_id", "start_time")
+    decided = admit(requests, hours, stored_known)
 
     admitted = decided.where(F.col("decision") == ADMITTED)
     touched = admitted.select("match_id").distinct()
