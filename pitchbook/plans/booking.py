@@ -109,6 +109,92 @@ LEFT JOIN n ON n.match_id = mm.id
 """
 
 
+# ---------------------------------------------------------------- band_coverage
+
+DAY_SECONDS = 86400
+
+
+def band_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per stadium, the seconds of the day that no price band holds and that several bands hold.
+
+    A band holds its start and end second; a band whose start lies after its
+    end runs past midnight.  Copies of a band count as separate bands, as they
+    do when matches are priced.  Bands are cut into at most two segments
+    within the day, each segment adds +1 at its start and -1 after its end,
+    and a running sum over one stadium's distinct boundaries gives the number
+    of bands on every stretch between two boundaries.  The window only sees a
+    stadium's boundaries (at most one per second of the day), never its
+    seconds.  Stadiums without bands are uncovered all day; bands naming no
+    known stadium are left out.
+    """
+    stadiums = read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id")).distinct()
+    bands = read_table(spark, root, "tariffs").select("stadium_id", "tarif_starts", "tarif_ends").join(
+        stadiums, "stadium_id", "left_semi"
+    )
+    last = DAY_SECONDS - 1
+    lo, hi = F.col("tarif_starts"), F.col("tarif_ends")
+    segments = bands.select(
+        "stadium_id",
+        F.explode(
+            F.when(lo <= hi, F.array(F.struct(lo.alias("a"), hi.alias("b")))).otherwise(
+                F.array(F.struct(lo.alias("a"), F.lit(last).alias("b")), F.struct(F.lit(0).alias("a"), hi.alias("b")))
+            )
+        ).alias("seg"),
+    ).select(
+        "stadium_id",
+        F.greatest(F.col("seg.a"), F.lit(0)).alias("a"),
+        F.least(F.col("seg.b"), F.lit(last)).alias("b"),
+    ).where(F.col("a") <= F.col("b"))
+    edges = (
+        segments.select("stadium_id", F.explode(F.array(
+            F.struct(F.col("a").alias("t"), F.lit(1).alias("d")),
+            F.struct((F.col("b") + 1).alias("t"), F.lit(-1).alias("d")),
+        )).alias("e"))
+        .select("stadium_id", "e.t", "e.d")
+        .unionByName(stadiums.select("stadium_id", F.lit(0).alias("t"), F.lit(0).alias("d")))
+        .unionByName(stadiums.select("stadium_id", F.lit(DAY_SECONDS).alias("t"), F.lit(0).alias("d")))
+        .groupBy("stadium_id", "t")
+        .agg(F.sum("d").alias("d"))
+    )
+    along = Window.partitionBy("stadium_id").orderBy("t")
+    stretches = edges.select(
+        "stadium_id",
+        F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
+        (F.lead("t").over(along) - F.col("t")).alias("length"),
+    ).where(F.col("length").isNotNull())
+    counts = bands.groupBy("stadium_id").agg(F.count("*").alias("bands"))
+    return (
+        stretches.groupBy("stadium_id")
+        .agg(
+            F.sum(F.when(F.col("level") == 0, F.col("length")).otherwise(0)).alias("uncovered_seconds"),
+            F.sum(F.when(F.col("level") >= 2, F.col("length")).otherwise(0)).alias("overlap_seconds"),
+        )
+        .join(counts, "stadium_id", "left")
+        .select(
+            "stadium_id",
+            F.coalesce(F.col("bands"), F.lit(0)).cast("long").alias("bands"),
+            F.col("uncovered_seconds").cast("long").alias("uncovered_seconds"),
+            F.col("overlap_seconds").cast("long").alias("overlap_seconds"),
+        )
+    )
+
+
+BAND_COVERAGE_SQL = """
+WITH s AS (SELECT DISTINCT id FROM stadiums),
+b AS (SELECT stadium_id, tarif_starts AS lo, tarif_ends AS hi FROM tariffs WHERE stadium_id IN (SELECT id FROM s)),
+per_second AS (
+  SELECT s.id, r.range AS t, count(b.stadium_id) AS n
+  FROM s CROSS JOIN range(86400) r
+  LEFT JOIN b ON b.stadium_id = s.id
+   AND CASE WHEN b.lo <= b.hi THEN r.range BETWEEN b.lo AND b.hi ELSE r.range >= b.lo OR r.range <= b.hi END
+  GROUP BY s.id, r.range)
+SELECT id AS stadium_id, CAST((SELECT count(*) FROM b WHERE b.stadium_id = id) AS BIGINT) AS bands,
+       CAST(count(*) FILTER (WHERE n = 0) AS BIGINT) AS uncovered_seconds,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS overlap_seconds
+FROM per_second GROUP BY id
+"""
+
+
 # ---------------------------------------------------------------- match_prices
 
 

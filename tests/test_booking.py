@@ -12,6 +12,7 @@ SNAPSHOTS = ["sf0.001", "odd"]
 
 CASES = [
     (booking.schedule_board, booking.SCHEDULE_BOARD_SQL),
+    (booking.band_coverage, booking.BAND_COVERAGE_SQL),
     (booking.match_prices, booking.MATCH_PRICES_SQL),
     (booking.free_places, booking.FREE_PLACES_SQL),
     (booking.default_places, booking.DEFAULT_PLACES_SQL),
@@ -42,3 +43,23 @@ def test_matches_reference_sql(spark, job, sql, snap):
 def test_companions_of_crowded_matches_stay_exact(spark, snap, crowd):
     root = snapshot(snap)
     assert_same(booking.top_companions_all(spark, root, crowd=crowd), run_sql(root, booking.TOP_COMPANIONS_ALL_SQL))
+
+
+def test_band_coverage_on_hand_bands(spark, tmp_path):
+    # Made-up stadiums and bands: one band past midnight, one overlap, one copy,
+    # one band out of the day's range, one stadium without bands.
+    root = str(tmp_path)
+    spark.createDataFrame([(1, "a", "p", 10), (2, "b", "p", 12), (3, "c", "p", 14)],
+                          "id long, address string, photo_path string, max_players short").write.parquet(
+        f"{root}/stadiums.parquet")
+    spark.createDataFrame(
+        [(1, 72000, 3599), (1, 3600, 7199), (1, 7000, 7199),
+         (2, 0, 86399), (2, 0, 86399), (2, 80000, 90000), (9, 0, 10)],
+        "stadium_id long, tarif_starts int, tarif_ends int",
+    ).selectExpr("stadium_id", "tarif_starts", "tarif_ends", "CAST(1.5 AS DECIMAL(3,2)) AS price").write.parquet(
+        f"{root}/tariffs.parquet")
+    got = {r["stadium_id"]: tuple(r)[1:] for r in booking.band_coverage(spark, root).collect()}
+    assert got[1] == (3, 86400 - (14400 + 3600 + 3600), 200)
+    assert got[2] == (3, 0, 86400)
+    assert got[3] == (0, 86400, 0)
+    assert 9 not in got
