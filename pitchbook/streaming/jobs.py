@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -82,12 +83,6 @@ def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int)
     return published(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
-def latest_per_key(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """For each key, the values published by the latest micro-batch that touched it."""
-    latest = F.max_by(F.struct(*value_cols), "batch_id").alias("_v")
-    return df.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
 # ---------------------------------------------------------------- stream_audit_log
 
 
@@ -134,11 +129,82 @@ def _places(spark: SparkSession, root: str, counts: DataFrame) -> DataFrame:
         .join(read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "max_players"),
               "stadium_id", "left")
     )
+    extra = [c for c in counts.columns if c not in ("match_id", "signups")]
     return counts.join(capacity, "match_id").select(
         "match_id",
         F.col("max_players").cast("int").alias("capacity"),
         "signups",
         (F.col("max_players") - F.col("signups")).alias("places_left"),
+        *extra,
+    )
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """Hash bucket ``0 .. buckets-1`` of column ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def current_rows(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, only: list[int] | None = None
+) -> DataFrame:
+    """The rows of a bucketed current table: each bucket at its latest version.
+
+    The table at ``path`` is partitioned by ``bucket`` and ``version`` (the
+    micro-batch that wrote it); a bucket's latest version holds every row of
+    the bucket.  ``before`` ignores versions from that micro-batch on, and
+    ``only`` restricts the buckets.  The latest versions (one number per
+    bucket) are looked up first and turned into partition filters, so a read
+    touches one version per bucket, not the history.
+    """
+    full = f"{schema}, bucket int, version bigint"
+    try:
+        table = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    versions = table.select("bucket", "version").distinct()
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    if only is not None:
+        versions = versions.where(F.col("bucket").isin(only))
+    latest = versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    if not latest:
+        return spark.createDataFrame([], full)
+    chosen = reduce(
+        lambda a, b: a | b, [(F.col("bucket") == r["bucket"]) & (F.col("version") == r["version"]) for r in latest]
+    )
+    return table.where(chosen)
+
+
+def publish_counts(
+    spark: SparkSession, path: str, changes: DataFrame, batch_id: int, buckets: int, add: bool
+) -> None:
+    """Merge per-match sign-up counts into the bucketed current table as version ``batch_id``.
+
+    ``changes`` holds ``match_id, signups``: new totals, or increments when
+    ``add``.  Only the buckets the changes touch are rewritten (their bucket
+    numbers, at most ``buckets`` of them, reach the driver).
+    """
+    updates = changes.select("match_id", "signups", bucket_of("match_id", buckets).alias("bucket"))
+    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    previous = current_rows(spark, path, COUNT_SCHEMA, before=batch_id, only=touched).select(
+        "match_id", "signups", "bucket"
+    )
+    if add:
+        merged = previous.join(updates.withColumnRenamed("signups", "_add"), ["match_id", "bucket"], "full").select(
+            "match_id",
+            (F.coalesce(F.col("signups"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("signups"),
+            "bucket",
+        )
+    else:
+        merged = previous.join(updates.select("match_id"), "match_id", "left_anti").unionByName(updates)
+    (
+        merged.withColumn("version", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "version")
+        .parquet(path)
     )
 
 
@@ -148,17 +214,21 @@ def stream_free_places(
     out: str | None = None,
     source: str | None = None,
     files_per_batch: int = 1,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep places left of each match current while sign-ups stream in.
 
     Each streamed row adds one sign-up; rows naming unknown matches are
     dropped by a stream-static join.  The running count per match lives in
-    the state store (a streaming aggregation); each micro-batch publishes the
-    matches it changed, and the current table is the latest published row per
-    match.  Returns ``match_id, capacity, signups, places_left``.
+    the state store (a streaming aggregation in update mode).  The sink keeps
+    one current row per match: matches are hashed into ``buckets`` buckets and
+    each micro-batch rewrites only the buckets it changed, as a new version
+    that merges its counts into the bucket's previous version.  A replayed
+    micro-batch rebuilds the same versions from the same earlier ones.
+    Returns ``match_id, capacity, signups, places_left``.
     """
     out = out or default_output(spark, "stream_free_places", root)
-    changes = f"{out}/signup_counts"
+    table = f"{out}/signup_counts"
     known = read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"))
     counts = (
         stream_table(spark, root, "matches_players", source, files_per_batch)
@@ -168,11 +238,10 @@ def stream_free_places(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, changes, batch_id)
+        publish_counts(spark, table, batch, batch_id, buckets, add=False)
 
     drain(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoints/signup_counts")
-    current = latest_per_key(published(spark, changes, COUNT_SCHEMA), "match_id", ["signups"])
-    return _places(spark, root, current)
+    return _places(spark, root, current_rows(spark, table, COUNT_SCHEMA).select("match_id", "signups"))
 
 
 STREAM_FREE_PLACES_SQL = """
@@ -188,7 +257,6 @@ GROUP BY mp.match_id, s.max_players
 
 DECISION_SCHEMA = "match_id bigint, player_id bigint, signed_at timestamp_ntz, start_time timestamp_ntz, decision string"
 SIGNUP_SCHEMA = "match_id bigint, player_id bigint, signed_at timestamp_ntz"
-PLACES_SCHEMA = "match_id bigint, signups bigint, places_left bigint"
 STATE_SCHEMA = "player_id bigint, start_time timestamp_ntz, start_day date"
 
 
@@ -268,50 +336,41 @@ def stream_signup_ingest(
     source: str | None = None,
     files_per_batch: int = 1,
     hours: float = 4,
+    buckets: int = 64,
 ) -> DataFrame:
     """Streaming booking write path: validate, admit, append, keep places current.
 
     Per micro-batch: rows naming unknown matches go to the quarantine, the
     others are admitted against earlier admissions, admitted rows are
-    appended to the sign-up table, and the places left of every match the
-    batch touched are recomputed from all admitted sign-ups so far and
-    published.  Returns each decided row with ``places_after`` (places left
-    after its micro-batch, for admitted rows) and the micro-batch id.
+    appended to the sign-up table, and the admitted rows per match are added
+    to the bucketed current table of sign-up counts (see
+    :func:`stream_free_places`), which keeps one row per match.  Returns each
+    decided row with ``places_after`` (places left after its micro-batch, for
+    admitted rows) and the micro-batch id.
     """
     out = out or default_output(spark, "stream_signup_ingest", root)
     decisions, signups_out = f"{out}/decisions", f"{out}/matches_players"
-    quarantine, places = f"{out}/quarantine", f"{out}/places"
+    quarantine, counts = f"{out}/quarantine", f"{out}/signup_counts"
     judge = _judge_batches(spark, root, decisions, hours)
-    capacity = (
-        read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"), "stadium_id")
-        .join(read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "max_players"),
-              "stadium_id", "left")
-        .select("match_id", "max_players")
-    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         decided = judge(batch, batch_id)
-        write_batch_partition(decided.where(F.col("decision") == ADMITTED)
-                              .select("match_id", "player_id", "signed_at"), signups_out, batch_id)
+        admitted = decided.where(F.col("decision") == ADMITTED)
+        write_batch_partition(admitted.select("match_id", "player_id", "signed_at"), signups_out, batch_id)
         write_batch_partition(decided.where(F.col("decision") == UNKNOWN_MATCH)
                               .select("match_id", "player_id", "signed_at", F.lit("unknown_match").alias("reason")),
                               quarantine, batch_id)
-        touched = decided.where(F.col("decision") == ADMITTED).select("match_id").distinct()
-        taken = (
-            published(spark, signups_out, SIGNUP_SCHEMA).where(F.col("batch_id") <= batch_id)
-            .join(touched, "match_id", "left_semi")
-            .groupBy("match_id").agg(F.count("*").alias("signups"))
-        )
-        write_batch_partition(
-            taken.join(capacity, "match_id", "left")
-            .select("match_id", "signups", (F.col("max_players") - F.col("signups")).alias("places_left")),
-            places,
-            batch_id,
-        )
+        added = admitted.groupBy("match_id").agg(F.count("*").alias("signups"))
+        publish_counts(spark, counts, added, batch_id, buckets, add=True)
 
     stream = stream_table(spark, root, "matches_players", source, files_per_batch)
     drain(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/ingest")
-    after = published(spark, places, PLACES_SCHEMA).select("match_id", "batch_id", "places_left")
+    after = _places(
+        spark,
+        root,
+        spark.read.schema(f"{COUNT_SCHEMA}, bucket int, version bigint").parquet(counts)
+        .select("match_id", "signups", F.col("version").alias("batch_id")),
+    ).select("match_id", "batch_id", "places_left")
     return (
         published(spark, decisions, DECISION_SCHEMA)
         .join(after, ["match_id", "batch_id"], "left")
@@ -323,6 +382,6 @@ def stream_signup_ingest(
     )
 
 
-def current_places(spark: SparkSession, out: str) -> DataFrame:
-    """Places left of every match the streaming ingest has touched, as of its latest micro-batch."""
-    return latest_per_key(published(spark, f"{out}/places", PLACES_SCHEMA), "match_id", ["signups", "places_left"])
+def current_places(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Places left of every match the streaming ingest has admitted sign-ups for, as of now."""
+    return _places(spark, root, current_rows(spark, f"{out}/signup_counts", COUNT_SCHEMA).select("match_id", "signups"))

@@ -56,6 +56,10 @@ def test_free_places_survive_a_restart_and_any_batching(spark, scratch_dir):
         os.link(path, os.path.join(source, os.path.basename(path)))
     got = jobs.stream_free_places(spark, root, out=out, source=source)
     assert_same(got, run_sql(root, jobs.STREAM_FREE_PLACES_SQL))
+    current = jobs.current_rows(spark, f"{out}/signup_counts", jobs.COUNT_SCHEMA)
+    assert current.count() == current.select("match_id").distinct().count() == got.count()
+    versions = spark.read.parquet(f"{out}/signup_counts").select("bucket", "version").distinct()
+    assert versions.count() > versions.select("bucket").distinct().count()
 
 
 @pytest.mark.parametrize("snap", ["sf0.001", "odd"])
@@ -130,7 +134,7 @@ def test_ingest_appends_admitted_rows_and_keeps_places_current(spark, scratch_di
     quarantined = jobs.published(spark, f"{out}/quarantine", "match_id bigint, player_id bigint, "
                                  "signed_at timestamp_ntz, reason string").count()
     assert quarantined == (result["decision"] == "unknown_match").sum()
-    current = jobs.current_places(spark, out).toPandas().set_index("match_id")
+    current = jobs.current_places(spark, root, out).toPandas().set_index("match_id")
     counts = stored.groupby("match_id").size()
     for match_id, n in counts.items():
         assert current.loc[match_id, "signups"] == n
