@@ -436,6 +436,7 @@ def top_companions_all(
     ``k`` of a player are among their companions from ordinary matches and the
     first ``k`` + (number of those companions) entries of their signature's
     ranking, so every player reads a bounded prefix and the result is exact.
+    A one-row probe skips the crowded-match plan when no match is crowded.
     """
     per_match = _recent_signups(spark, root, as_of, weeks).groupBy("match_id", "player_id").agg(
         F.count("*").alias("_n")
@@ -453,6 +454,10 @@ def top_companions_all(
         .groupBy("player_id", "companion_id")
         .agg(F.sum("_n").alias("_b"))
     )
+    order = [F.col("times").desc(), F.col("companion_id").asc()]
+    if hot.limit(1).count() == 0:
+        ranked_all = top_k_per_group(shared.withColumnRenamed("_b", "times"), ["player_id"], order, k)
+        return ranked_all.select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
     signature = hot.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("_sig"))
     crowd_counts = (
         signature.select("_sig").distinct()
@@ -479,9 +484,7 @@ def top_companions_all(
         .join(crowd_counts, ["_sig", "companion_id"], "left")
         .select("player_id", "companion_id", (F.col("_b") + F.coalesce(F.col("_a"), F.lit(0))).alias("times"))
     )
-    return top_k_per_group(
-        from_shared.unionByName(prefix), ["player_id"], [F.col("times").desc(), F.col("companion_id").asc()], k
-    ).select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
+    return top_k_per_group(from_shared.unionByName(prefix), ["player_id"], order, k).select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
 
 
 TOP_COMPANIONS_ALL_SQL = """
