@@ -11,7 +11,7 @@ from pitchbook.functions.timecols import ntz, shift
 from pitchbook.operators.admission import ADMITTED, UNKNOWN_MATCH, admit
 from pitchbook.operators.ranking import consecutive_ids
 from pitchbook.operators.sketches import frequent_items
-from pitchbook.sources.sinks import cut_lineage, default_output, write_table
+from pitchbook.sources.sinks import cut_lineage, default_output, replace_partition
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -63,8 +63,8 @@ def signup_ingest(
     sign-up table as the batch's partition, rows naming unknown matches are
     quarantined, and the places of every touched match are rewritten in the
     next state of ``match_offer``.  The decisions are checkpointed once, so all
-    writes see the same result, and each write replaces the batch's own
-    partition or table version: a rerun of the batch appends nothing twice.
+    writes see the same result, and each write replaces only the batch's own
+    partition: a rerun of the batch appends nothing twice.
 
     Returns the batch's rows with ``decision`` and, for admitted rows, the
     places left after the batch (``places_after``).
@@ -112,25 +112,27 @@ def signup_ingest(
     )
 
     tagged = result.withColumn("batch", F.lit(batch_key))
-    write_table(tagged.where(F.col("decision") == UNKNOWN_MATCH).select(
+    replace_partition(tagged.where(F.col("decision") == UNKNOWN_MATCH).select(
         "match_id", "player_id", "signed_at", F.lit("unknown_match").alias("reason"), "batch"
-    ), f"{out}/quarantine", partition_by="batch")
-    write_table(
+    ), f"{out}/quarantine", "batch")
+    replace_partition(
         tagged.where(F.col("decision") == ADMITTED).select("match_id", "player_id", "signed_at", "batch"),
         f"{out}/matches_players",
-        partition_by="batch",
+        "batch",
     )
     new_places = result.where(F.col("decision") == ADMITTED).select(
         F.col("match_id").alias("id"), F.col("places_after").alias("_new"), F.lit(True).alias("_touched")
     ).distinct()
-    write_table(
+    replace_partition(
         matches.join(new_places, "id", "left").select(
             "id",
             "stadium_id",
             "start_time",
             F.when(F.col("_touched"), F.col("_new").cast("smallint")).otherwise(F.col("places")).alias("places"),
+            F.lit(batch_key).alias("batch"),
         ),
-        f"{out}/match_offer/batch={batch_key}",
+        f"{out}/match_offer",
+        "batch",
     )
     return result
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchbook.functions.timecols import ntz, parse_day_month_time, years_before
-from pitchbook.sources.sinks import append_rows, cut_lineage, default_output, write_table
+from pitchbook.sources.sinks import append_rows, cut_lineage, default_output, replace_partition, write_table
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -66,10 +66,10 @@ def archive_expired(
             "player_id",
         )
     )
-    write_table(
+    replace_partition(
         history.withColumn("cutoff", F.lit(cutoff.strftime("%Y-%m-%dT%H%M%S"))),
         f"{out}/match_history",
-        partition_by="cutoff",
+        "cutoff",
     )
     gone = purged.select(F.col("match_id").alias("id"))
     write_table(matches.join(gone, "id", "left_anti"), f"{out}/match_offer")

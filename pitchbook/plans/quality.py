@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from pitchbook.sources.sinks import default_output
+from pitchbook.sources.sinks import default_output, new_version
 from pitchbook.sources.tables import TABLES, read_table, stored_schema_mismatches, table_path
 
 NAMESPACE = "booking"
@@ -215,20 +215,23 @@ UNION ALL SELECT 'products', 'catalog_id', catalog_id FROM products
 # ---------------------------------------------------------------- validated writes
 
 
-def write_verdicts(df: DataFrame, path: str) -> None:
+def write_verdicts(df: DataFrame, path: str) -> str:
     """Write accepted and rejected rows in one pass, as ``verdict=accepted|rejected`` partitions.
 
-    ``df`` carries ``rules`` (array of broken rules).  The whole folder is
-    replaced, so a rerun leaves no partition of an earlier run behind.
+    ``df`` carries ``rules`` (array of broken rules).  Each call writes a new
+    version ``v=<version>`` under ``path`` and deletes nothing; returns the
+    folder of that version.
     """
     verdict = F.when(F.size("rules") > 0, F.lit("rejected")).otherwise(F.lit("accepted"))
+    target = f"{path.rstrip('/')}/v={new_version()}"
     (
         df.withColumn("verdict", verdict)
         .withColumn("rules", F.when(F.size("rules") > 0, F.col("rules")))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("verdict")
-        .parquet(path)
+        .parquet(target)
     )
+    return target
 
 
 def _present(parents: DataFrame, key: str, flag: str) -> DataFrame:
@@ -301,11 +304,13 @@ def load_booking_tables(spark: SparkSession, root: str, out: str | None = None)
         "matches_players": t["matches_players"].join(_present(t["match_offer"], "match_id", "_p"), "match_id", "left")
         .withColumn("rules", broken_rules([("unknown_match", _unknown("match_id", "_p"))])).drop("_p"),
     }
-    for name, df in checked.items():
-        write_verdicts(df.select(*TABLES[name].columns, "rules"), f"{out}/{name}")
+    written = {
+        name: write_verdicts(df.select(*TABLES[name].columns, "rules"), f"{out}/{name}")
+        for name, df in checked.items()
+    }
 
     summaries = [
-        spark.read.parquet(f"{out}/{name}")
+        spark.read.parquet(written[name])
         .groupBy()
         .agg(
             F.count("*").alias("rows_in"),
@@ -366,8 +371,8 @@ def reject_nameless_products(spark: SparkSession, root: str, out: str | None = N
     out = out or default_output(spark, "reject_nameless_products", root)
     products = read_table(spark, root, "products")
     nameless = F.col("name").isNull() & F.col("description").isNull()
-    write_verdicts(products.withColumn("rules", broken_rules([("nameless", nameless)])), f"{out}/products")
-    return spark.read.parquet(f"{out}/products").select("id", (F.col("verdict") == "accepted").alias("accepted"))
+    written = write_verdicts(products.withColumn("rules", broken_rules([("nameless", nameless)])), f"{out}/products")
+    return spark.read.parquet(written).select("id", (F.col("verdict") == "accepted").alias("accepted"))
 
 
 REJECT_NAMELESS_PRODUCTS_SQL = """
@@ -415,7 +420,7 @@ def typed_load(text_rows: DataFrame, out: str) -> DataFrame:
     )
     judged = converted.withColumn("rules", failed)
     rejected = F.size("rules") > 0
-    write_verdicts(
+    written = write_verdicts(
         judged.select(
             *TARIFF_CONVERSIONS,
             *[F.when(rejected, F.col(f"_raw_{n}")).alias(f"raw_{n}") for n in TARIFF_CONVERSIONS],
@@ -423,7 +428,7 @@ def typed_load(text_rows: DataFrame, out: str) -> DataFrame:
         ),
         f"{out}/tariffs",
     )
-    return text_rows.sparkSession.read.parquet(f"{out}/tariffs").select(
+    return text_rows.sparkSession.read.parquet(written).select(
         *TARIFF_CONVERSIONS, (F.col("verdict") == "accepted").alias("ok")
     )
 

@@ -2,7 +2,8 @@
 
 Parquet tables cannot be updated in place, and Spark refuses to overwrite a
 path it is reading.  Jobs therefore read one snapshot folder and write the
-next state of each table to an output folder.  Unless the caller names one,
+next state of each table to an output folder, as a new version that deletes
+nothing.  Unless the caller names one,
 the output folder lives under the session's warehouse directory and is keyed
 by the job and the input snapshot, so a rerun of the same job on the same
 snapshot lands in the same place and replaces its own earlier output.
@@ -11,8 +12,11 @@ snapshot lands in the same place and replaces its own earlier output.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def default_output(spark: SparkSession, job: str, source_root: str) -> str:
@@ -44,20 +48,46 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as the new state of the table at ``path`` and return it read back.
+def new_version() -> str:
+    """A fresh version name; later versions sort after earlier ones."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:8]
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so reruns of one partition are idempotent.
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and return that version read back.
+
+    Each call writes a folder ``v=<version>`` of its own and never replaces
+    or deletes anything, so earlier states stay readable and a failed run
+    leaves the published ones untouched.  :func:`read_latest` reads the newest
+    version.
+    """
+    target = f"{path.rstrip('/')}/v={new_version()}"
+    df.write.mode("errorifexists").format("parquet").save(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version that :func:`write_table` wrote at ``path``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == newest).drop("v")
+
+
+def replace_partition(df: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Replace the ``partition_by`` partitions present in ``df`` of the table at ``path``.
+
+    Dynamic partition overwrite: other partitions stay, so a rerun of one
+    archive cutoff or one batch replaces its own partition and appends nothing
+    twice.  Returns the table read back.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.save(path)
-    reader = df.sparkSession.read
-    if not partition_by:
-        reader = reader.schema(df.schema)
-    return reader.parquet(path)
+    (
+        df.write.mode("overwrite")
+        .format("parquet")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .save(path)
+    )
+    return df.sparkSession.read.parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
