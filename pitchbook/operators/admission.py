@@ -26,7 +26,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchbook.functions.timecols import epoch_micros, epoch_seconds
@@ -100,7 +100,32 @@ def _fold_sorted(h: int):
     return fold
 
 
-def admit(requests: DataFrame, hours: float = 4, admitted_before: DataFrame | None = None) -> DataFrame:
+COLUMNS = ["match_id", "player_id", "signed_at", "start_time"]
+
+
+def _copies(rows: DataFrame, count: str, per_task: int) -> DataFrame:
+    """Each row of ``rows`` repeated ``count`` times, generated in chunks of at most ``per_task`` rows.
+
+    The chunks are hashed over the cluster before they are expanded, so a
+    row with a huge count does not expand in a single task.
+    """
+    chunks = rows.select(
+        *COLUMNS,
+        F.col(count).alias("_total"),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / per_task))).alias("_chunk"),
+    ).where(F.col("_total") > 0)
+    sized = chunks.repartition("player_id", "match_id", "_chunk").withColumn(
+        "_size", F.least(F.lit(per_task), F.col("_total") - F.col("_chunk") * per_task)
+    )
+    return sized.select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_i")).drop("_i")
+
+
+def admit(
+    requests: DataFrame,
+    hours: float = 4,
+    admitted_before: DataFrame | None = None,
+    copies_per_task: int = 1_000_000,
+) -> DataFrame:
     """Add a ``decision`` column to ``requests``: 'admitted', 'clash' or 'unknown_match'.
 
     ``requests`` has ``match_id, player_id, signed_at`` and the match's
@@ -108,19 +133,26 @@ def admit(requests: DataFrame, hours: float = 4, admitted_before: DataFrame | No
     ``signed_at``, then ``match_id``.  ``admitted_before`` optionally holds
     ``player_id, start_time`` of sign-ups admitted earlier; they block
     requests but are not returned.
+
+    No step groups all rows of one (player, match) pair in one task: first
+    arrivals come from an aggregation, every other row is labelled 'clash'
+    through a join that AQE can split, and the surplus identical copies of an
+    admitted first arrival are generated again as 'clash' rows, at most
+    ``copies_per_task`` per task.
     """
     h = int(hours * 3600)
-    cols = requests.columns
+    requests = requests.select(*COLUMNS)
     known = requests.where(F.col("start_time").isNotNull())
     unknown = requests.where(F.col("start_time").isNull()).withColumn("decision", F.lit(UNKNOWN_MATCH))
 
-    first = Window.partitionBy("player_id", "match_id").orderBy("signed_at")
-    ranked = known.withColumn("_rn", F.row_number().over(first))
-    firsts = ranked.where(F.col("_rn") == 1).select(
+    first_rows = known.groupBy("player_id", "match_id").agg(
+        F.min("signed_at").alias("_first_at"), F.min("start_time").alias("start_time")
+    )
+    firsts = first_rows.select(
         "player_id",
         "match_id",
         epoch_seconds("start_time").alias("_s"),
-        epoch_micros("signed_at").alias("_at"),
+        epoch_micros("_first_at").alias("_at"),
         F.lit(False).alias("_pre"),
     )
     items = firsts
@@ -148,7 +180,25 @@ def admit(requests: DataFrame, hours: float = 4, admitted_before: DataFrame | No
         .sortWithinPartitions("player_id", "chain", F.col("_pre").desc(), "_at", "match_id")
         .mapInPandas(_fold_sorted(h), _FOLD_SCHEMA)
     )
-    judged = ranked.join(decided, ["player_id", "match_id"], "left").withColumn(
-        "decision", F.when((F.col("_rn") == 1) & F.col("_ok"), F.lit(ADMITTED)).otherwise(F.lit(CLASH))
+    admitted = (
+        decided.where(F.col("_ok"))
+        .join(first_rows, ["player_id", "match_id"])
+        .select("match_id", "player_id", F.col("_first_at").alias("signed_at"), "start_time")
+    )
+    # Rows that are the first arrival of an admitted pair (all identical copies).
+    at_first = F.col("_ok") & (F.col("signed_at") == F.col("_first_at"))
+    judged = known.join(decided, ["player_id", "match_id"], "left").join(
+        first_rows.select("player_id", "match_id", "_first_at"), ["player_id", "match_id"]
+    )
+    clashes = judged.where(~F.coalesce(at_first, F.lit(False))).select(*COLUMNS)
+    surplus = (
+        judged.where(F.coalesce(at_first, F.lit(False)))
+        .groupBy(*COLUMNS)
+        .agg((F.count("*") - 1).alias("_extra"))
+    )
+    return (
+        admitted.withColumn("decision", F.lit(ADMITTED))
+        .unionByName(clashes.withColumn("decision", F.lit(CLASH)))
+        .unionByName(_copies(surplus, "_extra", copies_per_task).withColumn("decision", F.lit(CLASH)))
+        .unionByName(unknown)
     )
-    return judged.select(*cols, "decision").unionByName(unknown.select(*cols, "decision"))

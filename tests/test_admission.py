@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
-from pitchbook.operators.admission import fold_admissions
+from pitchbook.operators.admission import admit, fold_admissions
 from pitchbook.plans import admission
 from tests.compare import assert_same, run_sql
 from tests.conftest import snapshot
@@ -106,3 +106,16 @@ def test_frequent_players_bounds(spark, snap):
     for player, est in found.items():
         assert exact[player] >= 0.005 * n
         assert abs(est - exact[player]) <= 0.001 * n
+
+
+def test_copies_of_a_first_arrival_clash_except_one(spark):
+    # Made-up requests: five identical copies of player 7's first sign-up for
+    # match 1, two later repeats, and a match 2 that starts three hours later.
+    t = datetime(2024, 3, 1, 10, 0)
+    start = datetime(2024, 3, 2, 18, 0)
+    rows = [(1, 7, t, start)] * 5 + [(1, 7, t + timedelta(hours=1), start)] * 2
+    rows += [(2, 7, t + timedelta(hours=2), start + timedelta(hours=3)), (3, 7, t, None)]
+    requests = spark.createDataFrame(rows, "match_id long, player_id long, signed_at timestamp_ntz, start_time timestamp_ntz")
+    for per_task in (1, 2, 1_000_000):
+        got = sorted((r.match_id, r.decision) for r in admit(requests, copies_per_task=per_task).collect())
+        assert got == [(1, "admitted")] + [(1, "clash")] * 6 + [(2, "clash"), (3, "unknown_match")]
