@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pitchbook.functions.timecols import epoch_micros, epoch_seconds
 from pitchbook.operators.intervals import chain_ids
+from pitchbook.operators.rows import repeat_rows
 
 ADMITTED, CLASH, UNKNOWN_MATCH = "admitted", "clash", "unknown_match"
 
@@ -103,23 +104,6 @@ def _fold_sorted(h: int):
 COLUMNS = ["match_id", "player_id", "signed_at", "start_time"]
 
 
-def _copies(rows: DataFrame, count: str, per_task: int) -> DataFrame:
-    """Each row of ``rows`` repeated ``count`` times, generated in chunks of at most ``per_task`` rows.
-
-    The chunks are hashed over the cluster before they are expanded, so a
-    row with a huge count does not expand in a single task.
-    """
-    chunks = rows.select(
-        *COLUMNS,
-        F.col(count).alias("_total"),
-        F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / per_task))).alias("_chunk"),
-    ).where(F.col("_total") > 0)
-    sized = chunks.repartition("player_id", "match_id", "_chunk").withColumn(
-        "_size", F.least(F.lit(per_task), F.col("_total") - F.col("_chunk") * per_task)
-    )
-    return sized.select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_i")).drop("_i")
-
-
 def admit(
     requests: DataFrame,
     hours: float = 4,
@@ -199,6 +183,6 @@ def admit(
     return (
         admitted.withColumn("decision", F.lit(ADMITTED))
         .unionByName(clashes.withColumn("decision", F.lit(CLASH)))
-        .unionByName(_copies(surplus, "_extra", copies_per_task).withColumn("decision", F.lit(CLASH)))
+        .unionByName(repeat_rows(surplus, "_extra", copies_per_task).withColumn("decision", F.lit(CLASH)))
         .unionByName(unknown)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from pitchbook.operators.rows import repeat_rows
 from pitchbook.sources.sinks import default_output, new_version
 from pitchbook.sources.tables import TABLES, read_table, stored_schema_mismatches, table_path
 
@@ -44,13 +45,10 @@ def later_holders(df: DataFrame, key: Column, rank: str, value: Column) -> DataF
         .agg(F.count("*").alias("_n"), F.first("_v").alias("_v"))
     )
     holders = per_rank.groupBy("_k").agg(F.min("_r").alias("_holder"))
-    return (
-        per_rank.join(holders, "_k")
-        .withColumn("_n", F.col("_n") - F.when(F.col("_r") == F.col("_holder"), 1).otherwise(0))
-        .where(F.col("_n") > 0)
-        .select("_r", "_v", "_holder", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-        .drop("_copy")
+    rejected = per_rank.join(holders, "_k").select(
+        "_r", "_v", "_holder", (F.col("_n") - F.when(F.col("_r") == F.col("_holder"), 1).otherwise(0)).alias("_n")
     )
+    return repeat_rows(rejected, "_n")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -261,15 +259,11 @@ def _checked_players(players: DataFrame) -> DataFrame:
         .join(phone_first, "phone", "left")
         .select(*cols, "_copies", broken_rules(rules).alias("_base"))
     )
-    return checked.select(
-        *cols,
-        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
-        "_base",
-    ).select(
-        *cols,
-        F.when(F.col("_copy") > 1, F.array_union(F.col("_base"), F.array(F.lit("repeated_id"))))
-        .otherwise(F.col("_base")).alias("rules"),
-    )
+    # One row keeps the row's own rules; its further copies also break the key.
+    first = checked.select(*cols, F.col("_base").alias("rules"))
+    repeats = checked.select(*cols, F.array_union(F.col("_base"), F.array(F.lit("repeated_id"))).alias("rules"),
+                             (F.col("_copies") - 1).alias("_more"))
+    return first.unionByName(repeat_rows(repeats, "_more"))
 
 
 def load_booking_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
