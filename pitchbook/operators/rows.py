@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def repeat_rows(rows: DataFrame, count: str, per_task: int = 1_000_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, per_task: int = 1_000_000, index: str | None = None) -> DataFrame:
     """Each row of ``rows`` repeated ``count`` times (rows with a count below 1 vanish).
 
     The copies are generated in chunks of at most ``per_task`` rows; the
     chunks are hashed over the cluster before they expand, so a row counted a
     third of a table's size is expanded by many tasks, not one.  Returns the
-    columns of ``rows`` without ``count``.
+    columns of ``rows`` without ``count``, plus the copy's position ``1..count``
+    as column ``index`` when one is named.
     """
     cols = [c for c in rows.columns if c != count]
     chunks = rows.where(F.col(count) > 0).select(
@@ -23,4 +24,7 @@ def repeat_rows(rows: DataFrame, count: str, per_task: int = 1_000_000) -> DataF
     sized = chunks.repartition(*cols, "_chunk").withColumn(
         "_size", F.least(F.lit(per_task), F.col("_total") - F.col("_chunk") * per_task)
     )
-    return sized.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_i")).drop("_i")
+    expanded = sized.select(*cols, "_chunk", F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_i"))
+    if index:
+        return expanded.select(*cols, (F.col("_chunk") * per_task + F.col("_i")).alias(index))
+    return expanded.select(*cols)

@@ -30,6 +30,7 @@ from pitchbook.functions.timecols import (
 )
 from pitchbook.operators.intervals import close_pairs
 from pitchbook.operators.ranking import competition_rank, consecutive_ids, top_k_per_group
+from pitchbook.operators.rows import repeat_rows
 from pitchbook.sources.sinks import cut_lineage
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
@@ -471,10 +472,11 @@ def top_companions_all(
         "_sig", "companion_id", "_a", (F.col("_seq") - F.col("_first") + 1).alias("_rank")
     )
     widths = shared.groupBy("player_id").agg(F.count("*").alias("_s"))
+    reach = signature.join(widths, "player_id", "left").select(
+        "player_id", "_sig", (F.coalesce(F.col("_s"), F.lit(0)) + k).alias("_reach")
+    )
     prefix = (
-        signature.join(widths, "player_id", "left")
-        .select("player_id", "_sig",
-                F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_s"), F.lit(0)) + k)).alias("_rank"))
+        repeat_rows(reach, "_reach", index="_rank")
         .join(ranked, ["_sig", "_rank"])
         .join(shared, ["player_id", "companion_id"], "left_anti")
         .select("player_id", "companion_id", F.col("_a").alias("times"))
