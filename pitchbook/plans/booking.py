@@ -581,6 +581,48 @@ GROUP BY 1, 2
 """
 
 
+def stadium_load_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per stadium, weekday (Monday = 0) and start hour: matches, sign-ups, seats and fill rate.
+
+    The week profile of each pitch over the whole schedule, for staffing and
+    for placing price bands.  Sign-ups are counted per match first (partial
+    aggregation), so a crowded match costs one row in the final grouping.
+    """
+    stadiums = read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "max_players")
+    matches = (
+        read_table(spark, root, "match_offer")
+        .select(
+            F.col("id").alias("match_id"),
+            "stadium_id",
+            F.weekday("start_time").alias("weekday"),
+            F.hour("start_time").alias("hour"),
+        )
+        .join(stadiums, "stadium_id")
+    )
+    counts = _signup_counts(read_table(spark, root, "matches_players").select("match_id"))
+    return (
+        matches.join(counts, "match_id", "left")
+        .groupBy("stadium_id", "weekday", "hour")
+        .agg(
+            F.count("*").alias("matches"),
+            F.coalesce(F.sum("signups"), F.lit(0)).cast("long").alias("signups"),
+            F.sum("max_players").cast("long").alias("seats"),
+        )
+        .withColumn("fill_rate", F.col("signups") / F.col("seats"))
+    )
+
+
+STADIUM_LOAD_BY_HOUR_SQL = """
+WITH n AS (SELECT match_id, count(*) AS c FROM matches_players GROUP BY match_id)
+SELECT m.stadium_id, CAST(isodow(m.start_time) - 1 AS INTEGER) AS weekday, CAST(hour(m.start_time) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS matches, CAST(coalesce(sum(n.c), 0) AS BIGINT) AS signups,
+       CAST(sum(s.max_players) AS BIGINT) AS seats,
+       coalesce(sum(n.c), 0) / sum(s.max_players) AS fill_rate
+FROM match_offer m JOIN stadiums s ON s.id = m.stadium_id LEFT JOIN n ON n.match_id = m.id
+GROUP BY 1, 2, 3
+"""
+
+
 def signup_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per stadium: every sign-up row pays the cheapest holding band of its match."""
     matches = read_table(spark, root, "match_offer").where(F.col("stadium_id").isNotNull()).select(

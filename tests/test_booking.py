@@ -24,6 +24,7 @@ CASES = [
     (booking.match_day_parts, booking.MATCH_DAY_PARTS_SQL),
     (booking.signups_by_day_part, booking.SIGNUPS_BY_DAY_PART_SQL),
     (booking.stadium_utilisation, booking.STADIUM_UTILISATION_SQL),
+    (booking.stadium_load_by_hour, booking.STADIUM_LOAD_BY_HOUR_SQL),
     (booking.signup_revenue, booking.SIGNUP_REVENUE_SQL),
     (booking.signup_calendar, booking.SIGNUP_CALENDAR_SQL),
     (booking.signup_clashes, booking.SIGNUP_CLASHES_SQL),
