@@ -428,6 +428,14 @@ def top_companions_all(
 ) -> DataFrame:
     """For every player, the ``k`` players with most sign-up rows in the recent matches they share.
 
+    The player counts as their own companion; see :func:`companions` for the plan.
+    """
+    return companions(_recent_signups(spark, root, as_of, weeks), k, crowd)
+
+
+def companions(signups: DataFrame, k: int = 10, crowd: int = 256, exclude: DataFrame | None = None) -> DataFrame:
+    """For every player, the ``k`` players with most sign-up rows in the recent matches they share.
+
     Sign-ups are first collapsed to one row per (match, player) with its row
     count.  Matches with at most ``crowd`` distinct players are matched pair by
     pair, which costs at most ``crowd`` rows per sign-up.  A bigger match is
@@ -438,8 +446,12 @@ def top_companions_all(
     first ``k`` + (number of those companions) entries of their signature's
     ranking, so every player reads a bounded prefix and the result is exact.
     A one-row probe skips the crowded-match plan when no match is crowded.
+
+    ``signups`` holds ``match_id, player_id`` rows.  ``exclude`` optionally
+    holds distinct ``player_id, companion_id`` pairs that may not be
+    suggested; each player's prefix then grows by their excluded pairs.
     """
-    per_match = _recent_signups(spark, root, as_of, weeks).groupBy("match_id", "player_id").agg(
+    per_match = signups.groupBy("match_id", "player_id").agg(
         F.count("*").alias("_n")
     )
     sizes = per_match.groupBy("match_id").agg(F.count("*").alias("_d"))
@@ -455,9 +467,11 @@ def top_companions_all(
         .groupBy("player_id", "companion_id")
         .agg(F.sum("_n").alias("_b"))
     )
+    pairs = ["player_id", "companion_id"]
+    kept = shared.join(exclude, pairs, "left_anti") if exclude is not None else shared
     order = [F.col("times").desc(), F.col("companion_id").asc()]
     if hot.limit(1).count() == 0:
-        ranked_all = top_k_per_group(shared.withColumnRenamed("_b", "times"), ["player_id"], order, k)
+        ranked_all = top_k_per_group(kept.withColumnRenamed("_b", "times"), ["player_id"], order, k)
         return ranked_all.select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
     signature = hot.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("_sig"))
     crowd_counts = (
@@ -471,22 +485,27 @@ def top_companions_all(
     ranked = ranked.join(ranked.groupBy("_sig").agg(F.min("_seq").alias("_first")), "_sig").select(
         "_sig", "companion_id", "_a", (F.col("_seq") - F.col("_first") + 1).alias("_rank")
     )
-    widths = shared.groupBy("player_id").agg(F.count("*").alias("_s"))
+    skipped = shared.select(*pairs)
+    if exclude is not None:
+        skipped = skipped.unionByName(exclude.select(*pairs))
+    widths = skipped.groupBy("player_id").agg(F.count("*").alias("_s"))
     reach = signature.join(widths, "player_id", "left").select(
         "player_id", "_sig", (F.coalesce(F.col("_s"), F.lit(0)) + k).alias("_reach")
     )
     prefix = (
         repeat_rows(reach, "_reach", index="_rank")
         .join(ranked, ["_sig", "_rank"])
-        .join(shared, ["player_id", "companion_id"], "left_anti")
+        .join(skipped, pairs, "left_anti")
         .select("player_id", "companion_id", F.col("_a").alias("times"))
     )
     from_shared = (
-        shared.join(signature, "player_id", "left")
+        kept.join(signature, "player_id", "left")
         .join(crowd_counts, ["_sig", "companion_id"], "left")
         .select("player_id", "companion_id", (F.col("_b") + F.coalesce(F.col("_a"), F.lit(0))).alias("times"))
     )
-    return top_k_per_group(from_shared.unionByName(prefix), ["player_id"], order, k).select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
+    return top_k_per_group(from_shared.unionByName(prefix), ["player_id"], order, k).select(
+        "player_id", "companion_id", F.col("times").cast("long").alias("times"), "position"
+    )
 
 
 TOP_COMPANIONS_ALL_SQL = """
@@ -504,6 +523,51 @@ FROM ranked WHERE position <= 10
 """
 
 
+def friend_suggestions(
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    weeks: int = 3,
+    k: int = 10,
+    crowd: int = 256,
+) -> DataFrame:
+    """For every player, the ``k`` players they most often shared recent matches with who are not
+    yet approved friends (in either request direction) and not the player.
+
+    Same plan as :func:`top_companions_all`, with friends and the player
+    excluded before the ranking, so the ``k`` suggestions are exact.
+    """
+    signups = _recent_signups(spark, root, as_of, weeks)
+    approved = read_table(spark, root, "friend_requests").where(F.col("status") == "approved")
+    friends = approved.select(
+        F.col("initiator_user_id").alias("player_id"), F.col("target_user_id").alias("companion_id")
+    ).unionByName(
+        approved.select(F.col("target_user_id").alias("player_id"), F.col("initiator_user_id").alias("companion_id"))
+    )
+    selves = signups.select("player_id").distinct().withColumn("companion_id", F.col("player_id"))
+    return companions(signups, k, crowd, exclude=friends.unionByName(selves).distinct())
+
+
+FRIEND_SUGGESTIONS_SQL = """
+WITH r AS (
+  SELECT mp.match_id, mp.player_id FROM matches_players mp JOIN match_offer m ON m.id = mp.match_id
+  WHERE m.start_time BETWEEN TIMESTAMP '2024-06-10 12:00:00' AND TIMESTAMP '2024-07-01 12:00:00'),
+pm AS (SELECT DISTINCT match_id, player_id FROM r),
+f AS (SELECT initiator_user_id AS a, target_user_id AS b FROM friend_requests WHERE status = 'approved'
+      UNION SELECT target_user_id, initiator_user_id FROM friend_requests WHERE status = 'approved'),
+t AS (
+  SELECT pm.player_id, r.player_id AS companion_id, count(*) AS times
+  FROM pm JOIN r ON r.match_id = pm.match_id
+  WHERE r.player_id <> pm.player_id
+    AND NOT EXISTS (SELECT 1 FROM f WHERE f.a = pm.player_id AND f.b = r.player_id)
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY times DESC, companion_id) AS position FROM t)
+SELECT player_id, companion_id, CAST(times AS BIGINT) AS times, CAST(position AS INTEGER) AS position
+FROM ranked WHERE position <= 10
+"""
+
+
 # ---------------------------------------------------------------- day parts
 
 

@@ -64,3 +64,11 @@ def test_band_coverage_on_hand_bands(spark, tmp_path):
     assert got[2] == (3, 0, 86400)
     assert got[3] == (0, 86400, 0)
     assert 9 not in got
+
+
+
+@pytest.mark.parametrize("snap", SNAPSHOTS)
+@pytest.mark.parametrize("crowd", [2, 30, 256])
+def test_friend_suggestions_stay_exact(spark, snap, crowd):
+    root = snapshot(snap)
+    assert_same(booking.friend_suggestions(spark, root, crowd=crowd), run_sql(root, booking.FRIEND_SUGGESTIONS_SQL))
