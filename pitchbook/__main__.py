@@ -1,8 +1,9 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --master yarn -m pitchbook schedule_board /data/club/2024-07-01 /data/reports
+    spark-submit --master yarn --py-files pitchbook.zip pitchbook/__main__.py \\
+        schedule_board /data/club/2024-07-01 /data/reports
 
-or ``python -m pitchbook ...`` for a local session.  The job's result is
+or ``python -m pitchbook ... --master local[8]`` for a local session.  The job's result is
 written as a new version under ``<output>/<job>`` (see
 :func:`pitchbook.sources.sinks.write_table`); jobs that change tables also
 write their next states under the session's warehouse.
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="snapshot folder holding <table>.parquet files")
     parser.add_argument("output", help="folder that receives the result")
     parser.add_argument("--as-of", help="clock of the job, YYYY-MM-DD HH:MM:SS")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the launcher's")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
 

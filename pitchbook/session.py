@@ -28,9 +28,14 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
     }
 
 
-def build_session(master: str, shuffle_partitions: int, extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with :func:`recommended_conf` plus ``extra`` settings."""
-    builder = SparkSession.builder.master(master).appName("pitchbook")
+def build_session(master: str | None, shuffle_partitions: int, extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with :func:`recommended_conf` plus ``extra`` settings.
+
+    With ``master`` None the master comes from the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName("pitchbook")
+    if master:
+        builder = builder.master(master)
     for key, value in {**recommended_conf(shuffle_partitions), **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
