@@ -164,16 +164,14 @@ def admit(
         .sortWithinPartitions("player_id", "chain", F.col("_pre").desc(), "_at", "match_id")
         .mapInPandas(_fold_sorted(h), _FOLD_SCHEMA)
     )
-    admitted = (
-        decided.where(F.col("_ok"))
-        .join(first_rows, ["player_id", "match_id"])
-        .select("match_id", "player_id", F.col("_first_at").alias("signed_at"), "start_time")
+    # One row per (player, match): first arrival, start and the fold's verdict.
+    pairs = first_rows.join(decided, ["player_id", "match_id"], "left")
+    admitted = pairs.where(F.col("_ok")).select(
+        "match_id", "player_id", F.col("_first_at").alias("signed_at"), "start_time"
     )
     # Rows that are the first arrival of an admitted pair (all identical copies).
     at_first = F.col("_ok") & (F.col("signed_at") == F.col("_first_at"))
-    judged = known.join(decided, ["player_id", "match_id"], "left").join(
-        first_rows.select("player_id", "match_id", "_first_at"), ["player_id", "match_id"]
-    )
+    judged = known.join(pairs.select("player_id", "match_id", "_first_at", "_ok"), ["player_id", "match_id"])
     clashes = judged.where(~F.coalesce(at_first, F.lit(False))).select(*COLUMNS)
     surplus = (
         judged.where(F.coalesce(at_first, F.lit(False)))
