@@ -24,14 +24,16 @@ MODULES = [booking, admission, people, social, shop, maintenance, quality, strea
 
 
 def available_jobs() -> dict[str, object]:
-    """Every public function of the job modules that takes ``(spark, root, ...)``."""
+    """Every public function of the job modules callable as ``job(spark, root)``."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "root"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            ):
                 found[name] = fn
     return found
 

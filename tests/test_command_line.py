@@ -15,6 +15,7 @@ def test_every_report_is_available():
     for name in ["schedule_board", "admit_signups", "archive_expired", "check_unique", "stream_free_places"]:
         assert name in jobs
     assert "stamp_changes" not in jobs
+    assert "current_places" not in jobs
 
 
 def test_runs_a_job_end_to_end(scratch_dir):
