@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from pitchbook.plans import booking
@@ -72,3 +74,30 @@ def test_band_coverage_on_hand_bands(spark, tmp_path):
 def test_friend_suggestions_stay_exact(spark, snap, crowd):
     root = snapshot(snap)
     assert_same(booking.friend_suggestions(spark, root, crowd=crowd), run_sql(root, booking.FRIEND_SUGGESTIONS_SQL))
+
+
+def test_schedule_board_prices_both_modes_on_hand_rows(spark, tmp_path):
+    # Made-up pitch: a day band and an evening band that runs past midnight.
+    root = str(tmp_path)
+    spark.createDataFrame([(1, "Made-up Street 1", "p.jpg", 14)],
+                          "id long, address string, photo_path string, max_players short").write.parquet(
+        f"{root}/stadiums.parquet")
+    spark.createDataFrame([(1, 28800, 73799, "3.00"), (1, 73800, 1799, "4.50")],
+                          "stadium_id long, tarif_starts int, tarif_ends int, price string").selectExpr(
+        "stadium_id", "tarif_starts", "tarif_ends", "CAST(price AS DECIMAL(3,2)) AS price").write.parquet(
+        f"{root}/tariffs.parquet")
+    day = datetime(2024, 7, 2)
+    starts = {10: day.replace(hour=18, minute=30), 11: day.replace(hour=20, minute=45), 12: day.replace(hour=23)}
+    spark.createDataFrame([(m, 1, t, None) for m, t in starts.items()],
+                          "id long, stadium_id long, start_time timestamp_ntz, places short").write.parquet(
+        f"{root}/match_offer.parquet")
+    spark.createDataFrame([(10, p, datetime(2024, 6, 1)) for p in (1, 2, 3)],
+                          "match_id long, player_id long, signed_at timestamp_ntz").write.parquet(
+        f"{root}/matches_players.parquet")
+    got = {(r.match_id, r.mode): (r.start_text, None if r.price is None else float(r.price), r.places_left)
+           for r in booking.schedule_board(spark, root).collect()}
+    assert got == {
+        (10, "default"): ("02 July, 18:30", 3.0, 11), (10, "literal"): ("02 July, 18:30", 3.0, 11),
+        (11, "default"): ("02 July, 20:45", 4.5, 14), (11, "literal"): ("02 July, 20:45", 3.0, 14),
+        (12, "default"): ("02 July, 23:00", 4.5, 14), (12, "literal"): ("02 July, 23:00", None, 14),
+    }
