@@ -430,6 +430,19 @@ def typed_load(text_rows: DataFrame, out: str) -> DataFrame:
 # ---------------------------------------------------------------- declared tables
 
 
+def _location(spark: SparkSession, table: str) -> str | None:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _same_place(stored: str | None, path: str) -> bool:
+    """Whether a catalog location (qualified, e.g. ``file:/...``) names ``path``."""
+    if stored is None:
+        return False
+    return stored.removeprefix("file:").rstrip("/").endswith(path.removeprefix("file:").rstrip("/"))
+
+
 def define_tables(
     spark: SparkSession, root: str, out: str | None = None, namespace: str = NAMESPACE, drop: bool = False
 ) -> DataFrame:
@@ -463,6 +476,9 @@ def define_tables(
             + (f" COMMENT '{spec.column_comments[f.name]}'" if f.name in spec.column_comments else "")
             for f in spec.schema.fields
         )
+        if spark.catalog.tableExists(qualified) and not _same_place(_location(spark, qualified), location):
+            # Defined over another snapshot: re-point it (external, so only the catalog entry goes).
+            spark.sql(f"DROP TABLE {qualified}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet "
             f"COMMENT '{spec.comment}' LOCATION '{location}'"
