@@ -119,3 +119,22 @@ def test_copies_of_a_first_arrival_clash_except_one(spark):
     for per_task in (1, 2, 1_000_000):
         got = sorted((r.match_id, r.decision) for r in admit(requests, copies_per_task=per_task).collect())
         assert got == [(1, "admitted")] + [(1, "clash")] * 6 + [(2, "clash"), (3, "unknown_match")]
+
+
+def test_refresh_places_on_hand_rows(spark):
+    # Made-up matches: 1 and 2 are touched, 3 keeps its stored value, 4 keeps its NULL,
+    # 5 is touched but its stadium is unknown.
+    matches = spark.createDataFrame(
+        [(1, 10, None, 7), (2, 10, None, 1), (3, 10, None, 5), (4, 10, None, None), (5, 99, None, 3)],
+        "id long, stadium_id long, start_time timestamp_ntz, places short",
+    )
+    stadiums = spark.createDataFrame([(10, "a", "p", 12)], "id long, address string, photo_path string, max_players short")
+    t = datetime(2024, 6, 1, 9, 0)
+    cols = "match_id long, player_id long, signed_at timestamp_ntz"
+    before = spark.createDataFrame([(1, 5, t), (1, 5, t), (1, 6, t), (2, 7, t), (3, 8, t)], cols)
+    additions = spark.createDataFrame([(2, 9, t), (5, 9, t)], cols)
+    # Cancelling one of two identical rows leaves the other; cancelling an absent row changes nothing.
+    cancellations = spark.createDataFrame([(1, 5, t), (1, 42, t)], cols)
+    got = {r.id: (r.places, r.touched) for r in
+           admission.refresh_places(matches, stadiums, before, additions, cancellations).collect()}
+    assert got == {1: (10, True), 2: (10, True), 3: (5, False), 4: (None, False), 5: (None, True)}
