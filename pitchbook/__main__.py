@@ -44,18 +44,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("root", help="snapshot folder holding <table>.parquet files")
     parser.add_argument("output", help="folder that receives the result")
-    parser.add_argument("--as-of", help="clock of the job, YYYY-MM-DD HH:MM:SS")
+    parser.add_argument("--as-of", default="now",
+                        help="clock of the job, YYYY-MM-DD HH:MM:SS; by default the current time, read once")
     parser.add_argument("--master", help="Spark master; by default the launcher's")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master, args.shuffle_partitions)
     job = jobs[args.job]
     kwargs = {}
-    if args.as_of:
-        if "as_of" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} takes no --as-of")
-        kwargs["as_of"] = datetime.fromisoformat(args.as_of)
+    if "as_of" in inspect.signature(job).parameters:
+        now = datetime.now().replace(microsecond=0)
+        kwargs["as_of"] = now if args.as_of == "now" else datetime.fromisoformat(args.as_of)
+    elif args.as_of != "now":
+        parser.error(f"{args.job} takes no --as-of")
+    spark = build_session(args.master, args.shuffle_partitions)
     result = job(spark, args.root, **kwargs)
     written = write_table(result, f"{args.output.rstrip('/')}/{args.job}")
     print(f"{args.job}: {written.count()} rows written under {args.output.rstrip('/')}/{args.job}")
