@@ -52,12 +52,12 @@ def test_band_coverage_on_hand_bands(spark, tmp_path):
     # Made-up stadiums and bands: one band past midnight, one overlap, one copy,
     # one band out of the day's range, one stadium without bands.
     root = str(tmp_path)
-    spark.createDataFrame([(1, "a", "p", 10), (2, "b", "p", 12), (3, "c", "p", 14)],
+    spark.createDataFrame([(1, "a", "p", 10), (2, "b", "p", 12), (3, "c", "p", 14), (4, "d", "p", 16)],
                           "id long, address string, photo_path string, max_players short").write.parquet(
         f"{root}/stadiums.parquet")
     spark.createDataFrame(
         [(1, 72000, 3599), (1, 3600, 7199), (1, 7000, 7199),
-         (2, 0, 86399), (2, 0, 86399), (2, 80000, 90000), (9, 0, 10)],
+         (2, 0, 86399), (2, 0, 86399), (2, 80000, 90000), (9, 0, 10), (4, -100, 50)],
         "stadium_id long, tarif_starts int, tarif_ends int",
     ).selectExpr("stadium_id", "tarif_starts", "tarif_ends", "CAST(1.5 AS DECIMAL(3,2)) AS price").write.parquet(
         f"{root}/tariffs.parquet")
@@ -65,6 +65,7 @@ def test_band_coverage_on_hand_bands(spark, tmp_path):
     assert got[1] == (3, 86400 - (14400 + 3600 + 3600), 200)
     assert got[2] == (3, 0, 86400)
     assert got[3] == (0, 86400, 0)
+    assert got[4] == (1, 86400 - 51, 0)
     assert 9 not in got
 
 
