@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchbook.llm.expressions import run_hashes
 from pitchbook.llm.tables import read_texts, stored
 
 #: Eight blocks of eight bits.
@@ -27,15 +28,8 @@ def shingle_hashes(text: Column, words: int) -> Column:
 
     Words are runs of letters and digits in lower case; all else separates them.
     """
-    found = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-
-    def runs(parts: Column) -> Column:
-        last = F.size(parts) - (words - 1)
-        places = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.xxhash64(F.slice(parts, i, words)))
-
-    # The outer transform binds the words once instead of splitting the text for each run.
-    return F.element_at(F.transform(F.array(found), runs), 1)
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    return run_hashes(F.array_remove(parts, ""), words)
 
 
 def simhash(hashes: Column) -> Column:
@@ -122,7 +116,8 @@ def benchmark_matches(
     passes = -(-n_shingles // SHINGLES_PER_PASS) or 1
     places = known.select(F.posexplode("item_hashes").alias("offset", "h"), F.size("item_hashes").alias("length")).distinct()
     texts = records.select(F.col(key).alias("_key"), shingle_hashes(F.col(text), words).alias("_all"))
-    each = texts.select("_key", "_all", F.posexplode("_all").alias("at", "h"))
+    # The outer form keeps Spark from hashing each text once more to filter out those without shingles.
+    each = texts.select("_key", "_all", F.posexplode_outer("_all").alias("at", "h"))
     found = None
     for k in range(passes):
         part = places.where(F.pmod("h", F.lit(passes)) == k)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchbook.llm.expressions import bound, run_hashes
 from pitchbook.llm.tables import WORD_GAP, read_texts
 
 #: Frequent short words of English, French, German and Spanish.
@@ -48,22 +49,12 @@ DEFAULT_RULES = (
 )
 
 
-def _bound(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, though ``use`` refers to it again and again."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def repeated_run_words(words: Column, run: int = 8) -> Column:
     """How many of ``words`` lie in a run of ``run`` words that occurs more than once, the first one included."""
 
-    def of_hashes(hashes: Column) -> Column:
-        last = F.size(hashes) - (run - 1)
-        runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(hashes, i, run)))
-        return F.when(last < 2, 0).otherwise(_bound(runs, covered))
-
     def covered(runs: Column) -> Column:
         return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(
-            _bound(F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), covered_words)
+            bound(F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), covered_words)
         )
 
     def covered_words(ordered: Column) -> Column:
@@ -79,7 +70,7 @@ def repeated_run_words(words: Column, run: int = 8) -> Column:
         zero = F.struct(F.lit(0).alias("n"), F.lit(-run).alias("end"))
         return F.aggregate(starts, zero, add, lambda state: state.n)
 
-    return _bound(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
+    return bound(run_hashes(words, run), covered)
 
 
 def measured(records: DataFrame, text: str) -> DataFrame:
@@ -98,7 +89,7 @@ def measured(records: DataFrame, text: str) -> DataFrame:
     )
 
     def count(p: Column) -> Column:
-        stops = F.filter(p.words, lambda w: F.lower(w).isin(STOP_WORDS))
+        stops = F.filter(p.words, lambda w: w.isin(STOP_WORDS + [s.capitalize() for s in STOP_WORDS]))
         return F.struct(
             F.size(p.words).cast("long").alias("n_words"),
             F.length(F.array_join(p.words, "")).cast("long").alias("word_chars"),
@@ -122,7 +113,7 @@ def measured(records: DataFrame, text: str) -> DataFrame:
             ratio(c.n_stop_words, c.n_words).alias("stop_word_ratio"),
         )
 
-    return records.withColumn("measures", _bound(_bound(parts, count), rate))
+    return records.withColumn("measures", bound(bound(parts, count), rate))
 
 
 def broken_rules(rules: tuple[Rule, ...]) -> Column:
