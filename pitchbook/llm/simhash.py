@@ -104,7 +104,8 @@ def near_fingerprints(prints: DataFrame, name: str, max_bits: int) -> DataFrame:
     )
     # Fingerprints in the same cell meet twice, the others once.
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & ((F.col("step") > 0) | (F.col("a") > F.col("b")))
-    pairs = home.alias("h").join(looks.alias("l"), (F.col("h.g") == F.col("l.g")) & (F.col("h.cell") == F.col("l.cell")) & near)
+    # Spark underestimates exploded rows, so the hint keeps it from broadcasting them.
+    pairs = home.alias("h").join(looks.alias("l").hint("merge"), (F.col("h.g") == F.col("l.g")) & (F.col("h.cell") == F.col("l.cell")) & near)
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
