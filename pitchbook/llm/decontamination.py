@@ -54,7 +54,10 @@ def blocks(bits: Column) -> Column:
 
 def weighted_overlap(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two arrays, each value weighing as often as it occurs."""
-    times = lambda values, x: F.size(F.filter(values, lambda y: y == x))  # noqa
+
+    def times(values: Column, x: Column) -> Column:
+        return F.size(F.filter(values, lambda y: y == x))
+
     shared = F.aggregate(
         F.array_intersect(a, b), F.lit(0), lambda total, x: total + F.least(times(a, x), times(b, x))
     )
@@ -64,8 +67,9 @@ def weighted_overlap(a: Column, b: Column) -> Column:
 def similar_windows(windows: DataFrame, items: DataFrame, radius: int, similarity: float) -> DataFrame:
     """Windows joined with the items of their length that are alike.
 
-    ``windows`` has ``hashes`` (shingles) beside its own columns, ``items`` has
-    ``item`` and ``item_hashes``.  Fingerprints that differ in at most
+    ``windows`` has ``hashes`` (shingles) and ``length`` beside its own
+    columns; a window cut short by an end of its text has fewer hashes than its
+    length.  ``items`` has ``item`` and ``item_hashes``.  Fingerprints that differ in at most
     ``radius`` bits have a block with at most ``radius // 8`` differing bits:
     the items are filed under all such values of their blocks, so no pair
     within the radius is missed.
@@ -78,8 +82,8 @@ def similar_windows(windows: DataFrame, items: DataFrame, radius: int, similarit
         .select("item", "item_hashes", "item_bits", "b.block", F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
         .withColumn("length", F.size("item_hashes"))
     )
-    own = windows.columns
-    cut = windows.withColumn("bits", simhash(F.col("hashes"))).withColumn("length", F.size("hashes"))
+    own = [c for c in windows.columns if c != "length"]
+    cut = windows.withColumn("bits", simhash(F.col("hashes")))
     looked = cut.withColumn("b", F.explode(blocks(F.col("bits")))).select("*", "b.block", "b.value").drop("b")
     near = looked.join(filed, ["length", "block", "value"]).where(
         F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= radius
@@ -132,7 +136,7 @@ def benchmark_matches(
         ).distinct()
         found = lined if found is None else found.unionByName(lined)
     windows = stored(found.distinct() if passes > 1 else found, "benchmark-windows")
-    matches = similar_windows(windows.withColumnRenamed("length", "n"), known, radius, similarity)
+    matches = similar_windows(windows, known, radius, similarity)
     return matches.select(F.col("_key").alias(key), "item", "first_word", "similarity")
 
 
