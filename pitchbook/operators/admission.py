@@ -6,22 +6,26 @@ requests block nothing, so the decision is a fold over each player's requests
 in arrival order; ``lag`` or a self-join would also reject requests that only
 clash with rejected ones.
 
-Two facts keep the fold small and parallel:
+Three facts keep the fold small and parallel:
 
 * only the first arrival of a (player, match) pair can be admitted; every
   later repeat clashes, either with that row or with whatever blocked it;
+* of a player's matches with the same start, only the first one arrived for can
+  be admitted, so the fold sees one request per player and start;
 * requests whose starts lie in different chains (runs of starts with gaps of
   at most ``hours``) can never clash, so each chain folds on its own.
 
-A chain holds one player's distinct matches of one stretch of the day, which
-is bounded by the schedule, not by how many rows the player has.  Chains are
+A chain holds one player's distinct start times of one stretch of the schedule
+without a gap.  With matches round the clock that can be the whole schedule;
+its length is bounded by the number of start times, not by how many rows the
+player has, and the fold takes a binary search for each.  Chains are
 hash-distributed, sorted within their partition and folded in one
-``mapInPandas`` pass, so the Python work per row is a few comparisons and
-there is no per-group call overhead.
+``mapInPandas`` pass, so there is no per-group call overhead.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 
 import numpy as np
@@ -39,16 +43,17 @@ ADMITTED, CLASH, UNKNOWN_MATCH = "admitted", "clash", "unknown_match"
 def fold_admissions(starts: Iterable[int], seed: Iterable[int], h: int) -> list[bool]:
     """Decide requests whose start seconds come in arrival order.
 
-    ``seed`` holds starts admitted earlier.  Returns one flag per request:
+    ``seed`` holds starts admitted earlier.  Only the admitted start nearest
+    from below ``h`` before a request can tell whether it clashes.  Returns one flag per request:
     True when admitted.
     """
-    admitted = np.fromiter(seed, dtype=np.int64)
-    taken: list[int] = []
+    taken = sorted(set(seed))
     flags = []
     for s in starts:
-        clash = bool(admitted.size and np.any(np.abs(admitted - s) <= h)) or any(abs(t - s) <= h for t in taken)
+        k = bisect_left(taken, s - h)
+        clash = k < len(taken) and taken[k] <= s + h
         if not clash:
-            taken.append(s)
+            taken.insert(k, s)
         flags.append(not clash)
     return flags
 
@@ -119,10 +124,9 @@ def admit(
     requests but are not returned.
 
     No step groups all rows of one (player, match) pair in one task: first
-    arrivals come from an aggregation, every other row is labelled 'clash'
-    through a join that AQE can split, and the surplus identical copies of an
-    admitted first arrival are generated again as 'clash' rows, at most
-    ``copies_per_task`` per task.
+    arrivals come from an aggregation, rows learn their verdict through a join
+    that AQE can split, and identical rows are counted and generated again, at
+    most ``copies_per_task`` per task.
     """
     h = int(hours * 3600)
     requests = requests.select(*COLUMNS)
@@ -139,7 +143,10 @@ def admit(
         epoch_micros("_first_at").alias("_at"),
         F.lit(False).alias("_pre"),
     )
-    items = firsts
+    # One request per player and start time: the first to arrive.
+    items = firsts.groupBy("player_id", "_s").agg(F.min(F.struct("_at", "match_id")).alias("_f")).select(
+        "player_id", F.col("_f.match_id").alias("match_id"), "_s", F.col("_f._at").alias("_at"), F.lit(False).alias("_pre")
+    )
     if admitted_before is not None:
         before = admitted_before.select("player_id", epoch_seconds("start_time").alias("_s")).distinct()
         near_buckets = firsts.select(
@@ -164,23 +171,15 @@ def admit(
         .sortWithinPartitions("player_id", "chain", F.col("_pre").desc(), "_at", "match_id")
         .mapInPandas(_fold_sorted(h), _FOLD_SCHEMA)
     )
-    # One row per (player, match): first arrival, start and the fold's verdict.
-    pairs = first_rows.join(decided, ["player_id", "match_id"], "left")
-    admitted = pairs.where(F.col("_ok")).select(
-        "match_id", "player_id", F.col("_first_at").alias("signed_at"), "start_time"
-    )
-    # Rows that are the first arrival of an admitted pair (all identical copies).
-    at_first = F.col("_ok") & (F.col("signed_at") == F.col("_first_at"))
-    judged = known.join(pairs.select("player_id", "match_id", "_first_at", "_ok"), ["player_id", "match_id"])
-    clashes = judged.where(~F.coalesce(at_first, F.lit(False))).select(*COLUMNS)
-    surplus = (
-        judged.where(F.coalesce(at_first, F.lit(False)))
-        .groupBy(*COLUMNS)
-        .agg((F.count("*") - 1).alias("_extra"))
-    )
-    return (
-        admitted.withColumn("decision", F.lit(ADMITTED))
-        .unionByName(clashes.withColumn("decision", F.lit(CLASH)))
-        .unionByName(repeat_rows(surplus, "_extra", copies_per_task).withColumn("decision", F.lit(CLASH)))
-        .unionByName(unknown)
+    # One row per (player, match); matches that the fold didn't see clash.
+    pairs = first_rows.join(decided, ["player_id", "match_id"], "left").select("player_id", "match_id", "_first_at", "_ok")
+    judged = known.join(pairs, ["player_id", "match_id"]).withColumn(
+        "_in", F.coalesce(F.col("_ok") & (F.col("signed_at") == F.col("_first_at")), F.lit(False))
     )
+    # Identical rows are counted; of those at an admitted first arrival one is admitted.
+    counted = judged.groupBy(*COLUMNS, "_in").agg(F.count("*").alias("_rows"))
+    one = F.struct(F.lit(ADMITTED).alias("decision"), F.lit(1).cast("long").alias("n"))
+    others = F.struct(F.lit(CLASH).alias("decision"), (F.col("_rows") - F.col("_in").cast("long")).alias("n"))
+    parts = counted.select(*COLUMNS, F.explode(F.when(F.col("_in"), F.array(one, others)).otherwise(F.array(others))).alias("_p"))
+    decisions = parts.select(*COLUMNS, "_p.decision", F.col("_p.n").alias("_copies"))
+    return repeat_rows(decisions, "_copies", copies_per_task).unionByName(unknown)

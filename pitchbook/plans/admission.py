@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pitchbook.functions.timecols import ntz, shift
 from pitchbook.operators.admission import ADMITTED, UNKNOWN_MATCH, admit
 from pitchbook.operators.ranking import consecutive_ids
-from pitchbook.operators.sketches import frequent_items
 from pitchbook.sources.sinks import cut_lineage, default_output, replace_partition
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
@@ -209,15 +208,16 @@ def refresh_places(
 
 
 def approx_top_active_players(
-    spark: SparkSession, root: str, share: float = 0.005, limit: int = 20, capacity: int = 2000
+    spark: SparkSession, root: str, share: float = 0.005, limit: int = 20, tracked: int = 8192
 ) -> DataFrame:
-    """Players with the most sign-up rows, found with one Misra-Gries pass over the table.
+    """Players with the most sign-up rows, found in one pass with Spark's frequent-items sketch.
 
-    With ``capacity`` 2000 an estimate is at most 0.05% of all rows below the
-    true count, so every player with at least 1% of the rows is found and no
-    player under ``share`` of the rows is reported.
+    With ``tracked`` items an estimate is off by less than 0.05% of all rows,
+    so every player with at least 1% of the rows is found.  Players whose
+    estimate is under ``share`` of the rows, and that margin, aren't reported.
     """
-    signups = read_table(spark, root, "matches_players").select("player_id")
-    return frequent_items(signups, "player_id", share, limit, capacity).select(
-        "player_id", F.col("est").cast("double").alias("est_times")
+    top = read_table(spark, root, "matches_players").agg(
+        F.expr(f"approx_top_k(player_id, {limit}, {tracked})").alias("top"), F.count("*").alias("n")
     )
+    found = top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= (share + 3.5 / tracked) * F.col("n"))
+    return found.select(F.col("t.item").alias("player_id"), F.col("t.count").cast("double").alias("est_times"))

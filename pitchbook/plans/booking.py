@@ -29,10 +29,8 @@ from pitchbook.functions.timecols import (
     shift,
 )
 from pitchbook.operators.intervals import close_pairs
-from pitchbook.operators.ranking import competition_rank, consecutive_ids, top_k_per_group
-from pitchbook.operators.rows import repeat_rows
-from pitchbook.sources.sinks import cut_lineage
-from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
+from pitchbook.operators.ranking import competition_rank, top_k_per_group
+from pitchbook.sources.tables import DEFAULT_AS_OF, DESK_ACCOUNTS, read_table
 
 
 def _signup_counts(signups: DataFrame) -> DataFrame:
@@ -419,93 +417,40 @@ FROM c ORDER BY times DESC, player_id LIMIT 10
 
 
 def top_companions_all(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    weeks: int = 3,
-    k: int = 10,
-    crowd: int = 256,
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, weeks: int = 3, k: int = 10
 ) -> DataFrame:
     """For every player, the ``k`` players with most sign-up rows in the recent matches they share.
 
     The player counts as their own companion; see :func:`companions` for the plan.
     """
-    return companions(_recent_signups(spark, root, as_of, weeks), k, crowd)
+    return companions(_recent_signups(spark, root, as_of, weeks), k)
 
 
-def companions(signups: DataFrame, k: int = 10, crowd: int = 256, exclude: DataFrame | None = None) -> DataFrame:
+def companions(signups: DataFrame, k: int = 10, exclude: DataFrame | None = None, block: int = 256) -> DataFrame:
     """For every player, the ``k`` players with most sign-up rows in the recent matches they share.
 
-    Sign-ups are first collapsed to one row per (match, player) with its row
-    count.  Matches with at most ``crowd`` distinct players are matched pair by
-    pair, which costs at most ``crowd`` rows per sign-up.  A bigger match is
-    never paired: what such matches add to a companion's count depends only on
-    which of them a player joined (the player's signature), so the counts are
-    summed once per signature and ranked with a distributed sort.  The top
-    ``k`` of a player are among their companions from ordinary matches and the
-    first ``k`` + (number of those companions) entries of their signature's
-    ranking, so every player reads a bounded prefix and the result is exact.
-    A one-row probe skips the crowded-match plan when no match is crowded.
+    Sign-ups are first collapsed to one row per match and player.  The players
+    of a match are dealt into blocks of about ``block``; each block meets all
+    players of the match, and the blocks of a large match are spread over
+    tasks.  An ordinary match is one block.
 
     ``signups`` holds ``match_id, player_id`` rows.  ``exclude`` optionally
-    holds distinct ``player_id, companion_id`` pairs that may not be
-    suggested; each player's prefix then grows by their excluded pairs.
+    holds distinct ``player_id, companion_id`` pairs that may not be returned.
     """
-    per_match = signups.groupBy("match_id", "player_id").agg(
-        F.count("*").alias("_n")
-    )
-    sizes = per_match.groupBy("match_id").agg(F.count("*").alias("_d"))
-    tagged = cut_lineage(per_match.join(sizes, "match_id").withColumn("_hot", F.col("_d") > crowd))
-    normal, hot = tagged.where(~F.col("_hot")), tagged.where(F.col("_hot"))
-
-    def members(df: DataFrame) -> DataFrame:
-        return df.select("match_id", F.col("player_id").alias("companion_id"), "_n")
-
-    shared = (
-        normal.select("match_id", "player_id")
-        .join(members(normal), "match_id")
-        .groupBy("player_id", "companion_id")
-        .agg(F.sum("_n").alias("_b"))
-    )
-    pairs = ["player_id", "companion_id"]
-    kept = shared.join(exclude, pairs, "left_anti") if exclude is not None else shared
-    order = [F.col("times").desc(), F.col("companion_id").asc()]
-    if hot.limit(1).count() == 0:
-        ranked_all = top_k_per_group(kept.withColumnRenamed("_b", "times"), ["player_id"], order, k)
-        return ranked_all.select("player_id", "companion_id", F.col("times").cast("long").alias("times"), "position")
-    signature = hot.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("_sig"))
-    crowd_counts = (
-        signature.select("_sig").distinct()
-        .select("_sig", F.explode("_sig").alias("match_id"))
-        .join(members(hot), "match_id")
-        .groupBy("_sig", "companion_id")
-        .agg(F.sum("_n").alias("_a"))
-    )
-    ranked = consecutive_ids(crowd_counts, [F.col("_sig"), F.col("_a").desc(), F.col("companion_id")], name="_seq")
-    ranked = ranked.join(ranked.groupBy("_sig").agg(F.min("_seq").alias("_first")), "_sig").select(
-        "_sig", "companion_id", "_a", (F.col("_seq") - F.col("_first") + 1).alias("_rank")
-    )
-    skipped = shared.select(*pairs)
-    if exclude is not None:
-        skipped = skipped.unionByName(exclude.select(*pairs))
-    widths = skipped.groupBy("player_id").agg(F.count("*").alias("_s"))
-    reach = signature.join(widths, "player_id", "left").select(
-        "player_id", "_sig", (F.coalesce(F.col("_s"), F.lit(0)) + k).alias("_reach")
-    )
-    prefix = (
-        repeat_rows(reach, "_reach", index="_rank")
-        .join(ranked, ["_sig", "_rank"])
-        .join(skipped, pairs, "left_anti")
-        .select("player_id", "companion_id", F.col("_a").alias("times"))
+    per_match = signups.groupBy("match_id", "player_id").agg(F.count("*").alias("_n"))
+    blocks = per_match.groupBy("match_id").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
+    sized = per_match.join(blocks, "match_id")
+    players = sized.select("match_id", F.pmod(F.xxhash64("player_id"), "_blocks").cast("int").alias("_block"), "player_id")
+    members = sized.select(
+        "match_id", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"),
+        F.col("player_id").alias("companion_id"), "_n",
     )
-    from_shared = (
-        kept.join(signature, "player_id", "left")
-        .join(crowd_counts, ["_sig", "companion_id"], "left")
-        .select("player_id", "companion_id", (F.col("_b") + F.coalesce(F.col("_a"), F.lit(0))).alias("times"))
-    )
-    return top_k_per_group(from_shared.unionByName(prefix), ["player_id"], order, k).select(
-        "player_id", "companion_id", F.col("times").cast("long").alias("times"), "position"
+    pairs = players.join(members, ["match_id", "_block"]).groupBy("player_id", "companion_id").agg(
+        F.sum("_n").cast("long").alias("times")
     )
+    if exclude is not None:
+        pairs = pairs.join(exclude, ["player_id", "companion_id"], "left_anti")
+    return top_k_per_group(pairs, ["player_id"], [F.col("times").desc(), F.col("companion_id").asc()], k)
 
 
 TOP_COMPANIONS_ALL_SQL = """
@@ -524,20 +469,16 @@ FROM ranked WHERE position <= 10
 
 
 def friend_suggestions(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    weeks: int = 3,
-    k: int = 10,
-    crowd: int = 256,
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, weeks: int = 3, k: int = 10
 ) -> DataFrame:
     """For every player, the ``k`` players they most often shared recent matches with who are not
     yet approved friends (in either request direction) and not the player.
 
-    Same plan as :func:`top_companions_all`, with friends and the player
-    excluded before the ranking, so the ``k`` suggestions are exact.
+    The two desk accounts, which stand for many people, and ids that no player
+    has neither get suggestions nor are suggested.
     """
-    signups = _recent_signups(spark, root, as_of, weeks)
+    people = read_table(spark, root, "players").where(~F.col("id").isin(*DESK_ACCOUNTS)).select(F.col("id").alias("player_id"))
+    signups = _recent_signups(spark, root, as_of, weeks).join(people, "player_id", "left_semi")
     approved = read_table(spark, root, "friend_requests").where(F.col("status") == "approved")
     friends = approved.select(
         F.col("initiator_user_id").alias("player_id"), F.col("target_user_id").alias("companion_id")
@@ -545,13 +486,14 @@ def friend_suggestions(
         approved.select(F.col("target_user_id").alias("player_id"), F.col("initiator_user_id").alias("companion_id"))
     )
     selves = signups.select("player_id").distinct().withColumn("companion_id", F.col("player_id"))
-    return companions(signups, k, crowd, exclude=friends.unionByName(selves).distinct())
+    return companions(signups, k, exclude=friends.unionByName(selves).distinct())
 
 
 FRIEND_SUGGESTIONS_SQL = """
 WITH r AS (
   SELECT mp.match_id, mp.player_id FROM matches_players mp JOIN match_offer m ON m.id = mp.match_id
-  WHERE m.start_time BETWEEN TIMESTAMP '2024-06-10 12:00:00' AND TIMESTAMP '2024-07-01 12:00:00'),
+  WHERE m.start_time BETWEEN TIMESTAMP '2024-06-10 12:00:00' AND TIMESTAMP '2024-07-01 12:00:00'
+    AND mp.player_id IN (SELECT id FROM players WHERE id NOT IN (1, 2))),
 pm AS (SELECT DISTINCT match_id, player_id FROM r),
 f AS (SELECT initiator_user_id AS a, target_user_id AS b FROM friend_requests WHERE status = 'approved'
       UNION SELECT target_user_id, initiator_user_id FROM friend_requests WHERE status = 'approved'),
@@ -769,8 +711,12 @@ FROM days d LEFT JOIN played p ON p.day = d.day
 # ---------------------------------------------------------------- approximate reports
 
 
-def approx_distinct_players_by_stadium(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct players signed up per stadium and month."""
+def approx_distinct_players_by_stadium(spark: SparkSession, root: str, log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct players signed up per stadium and month.
+
+    The sketch keeps the hashes themselves while they are few, so small groups
+    are as good as exact; large ones have a standard error of about 0.8%.
+    """
     matches = read_table(spark, root, "match_offer").where(F.col("stadium_id").isNotNull()).select(
         F.col("id").alias("match_id"), "stadium_id", month_start("start_time").alias("month")
     )
@@ -779,7 +725,7 @@ def approx_distinct_players_by_stadium(spark: SparkSession, root: str, rsd: floa
         .select("match_id", "player_id")
         .join(matches, "match_id")
         .groupBy("stadium_id", "month")
-        .agg(F.approx_count_distinct("player_id", rsd=rsd).cast("double").alias("approx_players"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("player_id", log_registers)).cast("double").alias("approx_players"))
     )
 
 

@@ -14,8 +14,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchbook.functions.text import comparable
 from pitchbook.functions.timecols import ntz, parse_day_month_time, years_before
-from pitchbook.sources.sinks import append_rows, cut_lineage, default_output, replace_partition, write_table
+from pitchbook.sources.sinks import append_rows, cut_lineage, default_output, replace_part, write_table
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -39,8 +40,8 @@ def archive_expired(
     Matches that some media row names stay live with their sign-ups.  The set
     of purged matches is computed once and checkpointed, so the history, the
     new ``match_offer`` and the new ``matches_players`` all follow the same
-    decision.  History lands in the partition of the cutoff; a rerun replaces
-    that partition instead of appending twice.  Returns the history rows.
+    decision.  History is the part of its cutoff in the history table; a rerun
+    replaces that part, even by an empty one, instead of appending twice.  Returns the history rows.
     """
     out = out or default_output(spark, "archive_expired", root)
     cutoff = as_of - timedelta(weeks=weeks)
@@ -54,7 +55,7 @@ def archive_expired(
     )
     stadiums = read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "address")
     players = _players_once(spark, root, "firstname").withColumnRenamed("id", "player_id")
-    history = cut_lineage(
+    history = (
         signups.join(purged, "match_id")
         .join(stadiums, "stadium_id", "left")
         .join(players, "player_id", "left")
@@ -66,11 +67,7 @@ def archive_expired(
             "player_id",
         )
     )
-    replace_partition(
-        history.withColumn("cutoff", F.lit(cutoff.strftime("%Y-%m-%dT%H%M%S"))),
-        f"{out}/match_history",
-        "cutoff",
-    )
+    history = replace_part(history, f"{out}/match_history", cutoff.strftime("cutoff-%Y-%m-%dT%H%M%S"))
     gone = purged.select(F.col("match_id").alias("id"))
     write_table(matches.join(gone, "id", "left_anti"), f"{out}/match_offer")
     write_table(signups.join(purged.select("match_id"), "match_id", "left_anti"), f"{out}/matches_players")
@@ -116,11 +113,6 @@ WHERE match_id NOT IN (SELECT id FROM match_offer WHERE stadium_id = 1)
 # ---------------------------------------------------------------- rekey_duplicate_players
 
 
-def email_key(col: str = "email") -> Column:
-    """Email as compared for uniqueness: surrounding spaces dropped, case ignored."""
-    return F.lower(F.trim(F.col(col)))
-
-
 def rekey_duplicate_players(spark: SparkSession, root: str) -> DataFrame:
     """Carry the smallest id of each group of players sharing an email into the sign-ups.
 
@@ -128,7 +120,7 @@ def rekey_duplicate_players(spark: SparkSession, root: str) -> DataFrame:
     on the map side) and a join, so a hot address costs no more than any
     other; AQE splits a hot player id on the sign-up side of the join.
     """
-    players = read_table(spark, root, "players").select("id", email_key().alias("_email")).where(
+    players = read_table(spark, root, "players").select("id", comparable(F.col("email")).alias("_email")).where(
         F.col("_email").isNotNull()
     )
     survivors = players.groupBy("_email").agg(F.min("id").alias("_survivor"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from pitchbook.functions.text import comparable
 from pitchbook.operators.rows import repeat_rows
 from pitchbook.sources.sinks import default_output, new_version
 from pitchbook.sources.tables import TABLES, read_table, stored_schema_mismatches, table_path
@@ -22,11 +23,6 @@ from pitchbook.sources.tables import TABLES, read_table, stored_schema_mismatche
 NAMESPACE = "booking"
 
 
-def email_key(col: str = "email") -> Column:
-    """Email as compared for uniqueness: surrounding spaces dropped, case ignored."""
-    return F.lower(F.trim(F.col(col)))
-
-
 # ---------------------------------------------------------------- keys
 
 
@@ -56,7 +52,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     players = read_table(spark, root, "players")
     checks = {
         "id": (F.col("id"), F.col("id").cast("string")),
-        "email": (email_key(), F.col("email")),
+        "email": (comparable(F.col("email")), F.col("email")),
         "phone": (F.col("phone"), F.col("phone").cast("string")),
     }
     parts = [
@@ -245,7 +241,7 @@ def _checked_players(players: DataFrame) -> DataFrame:
     cols = players.columns
     copies = players.groupBy(*cols).agg(F.count("*").alias("_copies"))
     email_first = (
-        players.select(email_key().alias("_email"), "id").where(F.col("_email").isNotNull())
+        players.select(comparable(F.col("email")).alias("_email"), "id").where(F.col("_email").isNotNull())
         .groupBy("_email").agg(F.min("id").alias("_email_holder"))
     )
     phone_first = players.groupBy("phone").agg(F.min("id").alias("_phone_holder"))
@@ -254,7 +250,7 @@ def _checked_players(players: DataFrame) -> DataFrame:
         ("phone_taken", F.col("id") > F.col("_phone_holder")),
     ]
     checked = (
-        copies.withColumn("_email", email_key())
+        copies.withColumn("_email", comparable(F.col("email")))
         .join(email_first, "_email", "left")
         .join(phone_first, "phone", "left")
         .select(*cols, "_copies", broken_rules(rules).alias("_base"))

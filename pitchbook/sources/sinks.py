@@ -90,6 +90,26 @@ def replace_partition(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_part(df: DataFrame, path: str, part: str) -> DataFrame:
+    """Make ``df`` the whole part ``part`` of the table at ``path``, and return it read back.
+
+    Each call writes a version of its own and then notes it in a small list,
+    so a part can also be replaced by an empty one, and readers never see half
+    a part.  :func:`read_parts` reads the newest version of every part.
+    """
+    version = new_version()
+    target = f"{path.rstrip('/')}/rows/part={part}/v={version}"
+    df.write.mode("errorifexists").format("parquet").save(target)
+    append_rows(df.sparkSession.createDataFrame([(part, version)], "part string, v string"), f"{path.rstrip('/')}/parts")
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`replace_part` wrote at ``path``: its parts in their newest versions, with column ``part``."""
+    newest = spark.read.parquet(f"{path.rstrip('/')}/parts").groupBy("part").agg(F.max("v").alias("v"))
+    return spark.read.parquet(f"{path.rstrip('/')}/rows").join(newest, ["part", "v"], "left_semi").drop("v")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").format("parquet").save(path)

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 # The clock every job reads unless the caller passes its own ``as_of``.
 DEFAULT_AS_OF = datetime(2024, 7, 1, 12, 0, 0)
 
+#: Player ids of the walk-in desk and the club desk, which book for many people.
+DESK_ACCOUNTS = (1, 2)
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -1,4 +1,4 @@
-"""Admission in arrival order, batch ingestion, numbering and the frequent-player sketch."""
+"""Admission in arrival order, batch ingestion, numbering and the approximate player counts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from pitchbook.operators.admission import admit, fold_admissions
-from pitchbook.plans import admission
+from pitchbook.plans import admission, booking
 from tests.compare import assert_same, run_sql
 from tests.conftest import snapshot
 
@@ -138,3 +138,23 @@ def test_refresh_places_on_hand_rows(spark):
     got = {r.id: (r.places, r.touched) for r in
            admission.refresh_places(matches, stadiums, before, additions, cancellations).collect()}
     assert got == {1: (10, True), 2: (10, True), 3: (5, False), 4: (None, False), 5: (None, True)}
+
+
+def test_a_chain_without_gaps_folds_quickly():
+    # One made-up player asks for 200,000 matches that start every five minutes.
+    starts = [300 * ((k * 7919) % 200_000) for k in range(200_000)]
+    flags = fold_admissions(starts, [0], 4 * 3600)
+    taken = sorted([0] + [s for s, ok in zip(starts, flags) if ok])
+    assert all(b - a > 4 * 3600 for a, b in zip(taken, taken[1:]))
+
+
+@pytest.mark.parametrize("snap", ["sf0.001", "odd"])
+def test_distinct_players_are_within_five_percent(spark, snap):
+    root = snapshot(snap)
+    got = {(r.stadium_id, r.month): r.approx_players for r in booking.approx_distinct_players_by_stadium(spark, root).collect()}
+    exact = run_sql(root, """
+        SELECT m.stadium_id, CAST(date_trunc('month', m.start_time) AS DATE) AS month, count(DISTINCT mp.player_id) AS n
+        FROM matches_players mp JOIN match_offer m ON m.id = mp.match_id WHERE m.stadium_id IS NOT NULL GROUP BY 1, 2""")
+    expected = {(int(r.stadium_id), r.month.date()): r.n for r in exact.itertuples()}
+    assert expected and set(got) == set(expected)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in expected.items())

@@ -42,10 +42,10 @@ def test_matches_reference_sql(spark, job, sql, snap):
 
 
 @pytest.mark.parametrize("snap", SNAPSHOTS)
-@pytest.mark.parametrize("crowd", [2, 8, 30])
-def test_companions_of_crowded_matches_stay_exact(spark, snap, crowd):
+@pytest.mark.parametrize("block", [1, 8])
+def test_companions_are_exact_for_any_block_size(spark, snap, block):
     root = snapshot(snap)
-    assert_same(booking.top_companions_all(spark, root, crowd=crowd), run_sql(root, booking.TOP_COMPANIONS_ALL_SQL))
+    assert_same(booking.companions(booking._recent_signups(spark, root, booking.DEFAULT_AS_OF, 3), block=block), run_sql(root, booking.TOP_COMPANIONS_ALL_SQL))
 
 
 def test_band_coverage_on_hand_bands(spark, tmp_path):
@@ -71,10 +71,9 @@ def test_band_coverage_on_hand_bands(spark, tmp_path):
 
 
 @pytest.mark.parametrize("snap", SNAPSHOTS)
-@pytest.mark.parametrize("crowd", [2, 30, 256])
-def test_friend_suggestions_stay_exact(spark, snap, crowd):
+def test_friend_suggestions_match_reference_sql(spark, snap):
     root = snapshot(snap)
-    assert_same(booking.friend_suggestions(spark, root, crowd=crowd), run_sql(root, booking.FRIEND_SUGGESTIONS_SQL))
+    assert_same(booking.friend_suggestions(spark, root), run_sql(root, booking.FRIEND_SUGGESTIONS_SQL))
 
 
 def test_schedule_board_prices_both_modes_on_hand_rows(spark, tmp_path):
@@ -102,3 +101,20 @@ def test_schedule_board_prices_both_modes_on_hand_rows(spark, tmp_path):
         (11, "default"): ("02 July, 20:45", 4.5, 14), (11, "literal"): ("02 July, 20:45", 3.0, 14),
         (12, "default"): ("02 July, 23:00", 4.5, 14), (12, "literal"): ("02 July, 23:00", None, 14),
     }
+
+
+def test_a_match_of_thousands_pairs_everyone(spark):
+    # A made-up match with 3,000 players; player 5 signed up for it three times.
+    rows = spark.range(3000).selectExpr("1L AS match_id", "id AS player_id")
+    rows = rows.unionByName(rows.where("player_id = 5")).unionByName(rows.where("player_id = 5"))
+    got = booking.companions(rows, k=2)
+    assert got.count() == 6000
+    assert got.where("position = 1 AND companion_id = 5 AND times = 3").count() == 3000
+    assert got.where("position = 2 AND companion_id = 0 AND times = 1").count() == 3000
+
+
+def test_desk_accounts_and_unknown_players_are_not_suggested(spark):
+    root = snapshot("odd")
+    got = booking.friend_suggestions(spark, root)
+    known = {r.id for r in booking.read_table(spark, root, "players").select("id").collect()} - {1, 2}
+    assert got.count() and {x for r in got.collect() for x in (r.player_id, r.companion_id)} <= known
