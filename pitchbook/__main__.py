@@ -15,12 +15,12 @@ import argparse
 import inspect
 from datetime import datetime
 
-from pitchbook.plans import admission, booking, maintenance, people, quality, shop, social
+from pitchbook.plans import admission, attendance, booking, maintenance, people, quality, shop, social
 from pitchbook.session import build_session
 from pitchbook.sources.sinks import write_table
 from pitchbook.streaming import jobs as streaming
 
-MODULES = [booking, admission, people, social, shop, maintenance, quality, streaming]
+MODULES = [booking, attendance, admission, people, social, shop, maintenance, quality, streaming]
 
 
 def available_jobs() -> dict[str, object]:

@@ -68,9 +68,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest version that :func:`write_table` wrote at ``path``."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).drop("v")
+    # Files, not rows, tell the versions, as the newest one may be empty.
+    files = spark.read.parquet(path).inputFiles()
+    return spark.read.parquet(f"{path.rstrip('/')}/v={max(f.rpartition('/v=')[2].partition('/')[0] for f in files)}")
 
 
 def replace_partition(df: DataFrame, path: str, partition_by: str) -> DataFrame:

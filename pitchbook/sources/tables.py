@@ -10,9 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pitchbook.sources.sinks import read_latest
+
 # The clock every job reads unless the caller passes its own ``as_of``.
 DEFAULT_AS_OF = datetime(2024, 7, 1, 12, 0, 0)
 
@@ -113,6 +116,11 @@ TABLES: dict[str, TableSpec] = {
             "created_at timestamp_ntz, player_id bigint, player_lastname string, player_phone bigint",
             "Log of inserted players",
         ),
+        TableSpec(
+            "cancellations",
+            "match_id bigint, player_id bigint, cancelled_at timestamp_ntz",
+            "Cancelled sign-ups as they arrive",
+        ),
         TableSpec(
             "likes",
             "user_id bigint, media_id bigint, created_at timestamp_ntz",
@@ -156,12 +164,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
+    """Read table ``name`` from ``root`` with its declared schema.
+
+    To start from what other jobs have changed, ``root`` names their output
+    folders before the snapshot, separated by commas, the latest first.  The
+    table comes from the first folder that holds it, in its newest version.
+    """
+    *changed, snapshot = root.split(",")
+    for folder in changed:
+        try:
+            return read_latest(spark, f"{folder.rstrip('/')}/{name}").select(*TABLES[name].columns)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return spark.read.schema(TABLES[name].schema).parquet(table_path(snapshot, name))
 
 
 def stored_schema_mismatches(spark: SparkSession, root: str, name: str) -> list[str]:

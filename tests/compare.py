@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "players", "profiles", "stadiums", "tariffs", "match_offer", "matches_players",
+    "players", "cancellations", "profiles", "stadiums", "tariffs", "match_offer", "matches_players",
     "media", "likes", "messages", "friend_requests", "products", "catalogs",
 ]
 

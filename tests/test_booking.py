@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from pitchbook.plans import booking
+from pitchbook.plans import attendance, booking
 from tests.compare import assert_same, run_sql
 from tests.conftest import snapshot
 
@@ -31,6 +31,8 @@ CASES = [
     (booking.signup_calendar, booking.SIGNUP_CALENDAR_SQL),
     (booking.signup_clashes, booking.SIGNUP_CLASHES_SQL),
     (booking.players_with_signups, booking.PLAYERS_WITH_SIGNUPS_SQL),
+    (attendance.match_lineups, attendance.MATCH_LINEUPS_SQL),
+    (attendance.player_retention, attendance.PLAYER_RETENTION_SQL),
 ]
 
 
