@@ -94,7 +94,8 @@ def test_admission_laws_across_batches_and_restart(spark, scratch_dir):
     assert again == [(a, b, c, d) for a, b, c, d in first]
     known = decided[decided["start_time"].notna()].copy()
     known["s"] = (known["start_time"] - pd.Timestamp(0)).dt.total_seconds().astype("int64")
-    known = known.sort_values(["batch_id", "signed_at", "match_id"], kind="mergesort")
+    # Of identical rows, which have no order, one may be admitted; it sorts first.
+    known = known.sort_values(["batch_id", "signed_at", "match_id", "decision"], kind="mergesort")
     for _, group in known.groupby("player_id"):
         admitted: list[int] = []
         for r in group.itertuples():
