@@ -1,12 +1,16 @@
-"""Who plays in a match once cancellations are in, and how many players keep coming back."""
+"""Who plays once cancellations are in, who keeps coming back, who often cancels, and whom to invite."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchbook.functions.timecols import month_start
-from pitchbook.sources.tables import read_table
+from pitchbook.functions.timecols import epoch_seconds, month_start, ntz
+from pitchbook.operators.holdings import CANCELLATION, SIGNUP, holding_changes
+from pitchbook.operators.ranking import competition_rank
+from pitchbook.sources.tables import DEFAULT_AS_OF, DESK_ACCOUNTS, read_table
 
 # ---------------------------------------------------------------- match_lineups
 
@@ -86,3 +90,138 @@ SELECT f.cohort, CAST(date_diff('month', f.cohort, a.month) AS INTEGER) AS month
        count(*) AS active, count(*) / any_value(n.cohort_size) AS retention
 FROM a JOIN f USING (player_id) JOIN n ON n.cohort = f.cohort GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- repeat_no_shows
+
+
+def _persons(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of registered players, each once, without the desk accounts that book for many people."""
+    ids = read_table(spark, root, "players").select(F.col("id").alias("player_id")).distinct()
+    return ids.where(~F.col("player_id").isin(*DESK_ACCOUNTS))
+
+
+def repeat_no_shows(spark: SparkSession, root: str, hours: float = 4) -> DataFrame:
+    """Players by how many of their admitted sign-ups they cancelled, most first.
+
+    A sign-up is admitted if it starts more than ``hours`` from every match the
+    player holds at that time; only the cancellation of a held match counts.
+    """
+    players = _persons(spark, root)
+    matches = read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"), "start_time")
+    cancellations = read_table(spark, root, "cancellations").join(players, "player_id", "left_semi")
+    # Players without a cancellation aren't reported, so their sign-ups needn't be followed.
+    signups = read_table(spark, root, "matches_players").join(
+        cancellations.select("player_id").distinct(), "player_id", "left_semi"
+    )
+    counts = holding_changes(signups, cancellations, matches, hours).groupBy("player_id").agg(
+        F.count_if(F.col("kind") == SIGNUP).alias("admitted"), F.count_if(F.col("kind") == CANCELLATION).alias("cancelled")
+    )
+    return competition_rank(counts.where("cancelled > 0"), "cancelled").select(
+        "player_id", "admitted", "cancelled", "position"
+    )
+
+
+REPEAT_NO_SHOWS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT player_id, match_id, signed_at AS at, 1 AS kind FROM matches_players
+  UNION SELECT player_id, match_id, cancelled_at, 2 FROM cancellations),
+r AS (
+  SELECT e.player_id, e.match_id, e.kind, epoch(m.start_time) AS s,
+         row_number() OVER (PARTITION BY e.player_id ORDER BY e.at, e.kind, e.match_id) AS rn
+  FROM e JOIN match_offer m ON m.id = e.match_id
+  WHERE e.player_id > 2 AND e.player_id IN (SELECT id FROM players)),
+f AS (
+  SELECT player_id, 0::BIGINT AS rn, 0 AS kind, false AS counts, []::STRUCT(m BIGINT, s DOUBLE)[] AS held
+  FROM r WHERE rn = 1
+  UNION ALL
+  SELECT x.player_id, x.rn, x.kind, x.counts,
+         CASE WHEN NOT x.counts THEN x.held
+              WHEN x.kind = 1 THEN list_append(x.held, {'m': x.match_id, 's': x.s})
+              ELSE list_filter(x.held, lambda a: a.m <> x.match_id) END
+  FROM (
+    SELECT r.*, f.held,
+           CASE WHEN r.kind = 1 THEN len(list_filter(f.held, lambda a: abs(a.s - r.s) <= 14400)) = 0
+                ELSE len(list_filter(f.held, lambda a: a.m = r.match_id)) > 0 END AS counts
+    FROM f JOIN r ON r.player_id = f.player_id AND r.rn = f.rn + 1) x),
+n AS (
+  SELECT player_id, count(*) FILTER (kind = 1) AS admitted, count(*) FILTER (kind = 2) AS cancelled
+  FROM f WHERE counts GROUP BY 1)
+SELECT player_id, admitted, cancelled, CAST(rank() OVER (ORDER BY cancelled DESC) AS INTEGER) AS position
+FROM n WHERE cancelled > 0
+"""
+
+
+# ---------------------------------------------------------------- match_invitations
+
+
+def match_invitations(
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, days: int = 10, hours: float = 4
+) -> DataFrame:
+    """Whom to invite to the matches of the next ``days`` days that have places left.
+
+    The players who visited the stadium most often are invited, one for each
+    place, but for those who signed up for a match within ``hours`` of it.
+
+    A match with ``p`` places and ``b`` such busy visitors finds its guests among
+    the first ``p + b`` visitors of its stadium, so only those are joined to it.
+    """
+    h = int(hours * 3600)
+    stadiums = read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "max_players")
+    matches = read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"), "stadium_id", "start_time")
+    signups = read_table(spark, root, "matches_players").where(F.col("signed_at") <= ntz(as_of)).select("match_id", "player_id")
+    coming = F.col("start_time").between(ntz(as_of), ntz(as_of + timedelta(days=days)))
+    upcoming = matches.where(coming).join(stadiums, "stadium_id")
+    taken = signups.join(upcoming, "match_id", "left_semi").groupBy("match_id").agg(F.count("*").alias("taken"))
+    free = F.col("max_players") - F.coalesce("taken", F.lit(0))
+    open_matches = upcoming.join(taken, "match_id", "left").select(
+        "match_id", "stadium_id", epoch_seconds("start_time").alias("_s"), free.alias("free")
+    ).where("free > 0")
+
+    past = matches.where(F.col("start_time") < ntz(as_of)).join(open_matches, "stadium_id", "left_semi")
+    visits = (
+        signups.distinct().join(past, "match_id").groupBy("stadium_id", "player_id").agg(F.count("*").alias("visits"))
+        .join(_persons(spark, root), "player_id", "left_semi")
+    )
+    # A visitor is busy if they signed up for any match near the open one; buckets of ``hours`` bring those together.
+    near = matches.where(
+        F.col("start_time").between(ntz(as_of - timedelta(hours=hours)), ntz(as_of + timedelta(days=days, hours=hours)))
+    ).select("match_id", epoch_seconds("start_time").alias("_busy"))
+    engaged = signups.join(near, "match_id").select("player_id", "_busy").distinct()
+    engaged = engaged.join(visits.select("player_id", "stadium_id"), "player_id").withColumn("_b", F.floor(F.col("_busy") / h))
+    around = F.explode(F.array(*[F.floor(F.col("_s") / h) + d for d in (-1, 0, 1)]))
+    busy = (
+        engaged.join(open_matches.select("match_id", "stadium_id", "_s", around.alias("_b")), ["stadium_id", "_b"])
+        .where(F.abs(F.col("_s") - F.col("_busy")) <= h).select("match_id", "player_id").distinct()
+    )
+    n_busy = busy.groupBy("match_id").agg(F.count("*").alias("n_busy"))
+    order = Window.partitionBy("stadium_id").orderBy(F.desc("visits"), "player_id")
+    ranked = visits.withColumn("_rank", F.row_number().over(order))
+    wanted = open_matches.join(n_busy, "match_id", "left").withColumn("_last", F.col("free") + F.coalesce("n_busy", F.lit(0)))
+    able = wanted.join(ranked, "stadium_id").where("_rank <= _last").join(busy, ["match_id", "player_id"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("match_id").orderBy("_rank")).cast("int")
+    return able.withColumn("position", place).where("position <= free").select("match_id", "player_id", "visits", "position")
+
+
+MATCH_INVITATIONS_SQL = """
+WITH su AS (SELECT match_id, player_id FROM matches_players WHERE signed_at <= TIMESTAMP '2024-07-01 12:00:00'),
+o AS (
+  SELECT m.id, m.stadium_id, m.start_time,
+         s.max_players - (SELECT count(*) FROM su WHERE su.match_id = m.id) AS free
+  FROM match_offer m JOIN stadiums s ON s.id = m.stadium_id
+  WHERE m.start_time BETWEEN TIMESTAMP '2024-07-01 12:00:00' AND TIMESTAMP '2024-07-11 12:00:00'),
+v AS (
+  SELECT m.stadium_id, su.player_id, count(DISTINCT m.id) AS visits
+  FROM su JOIN match_offer m ON m.id = su.match_id
+  WHERE m.start_time < TIMESTAMP '2024-07-01 12:00:00' AND su.player_id > 2 AND su.player_id IN (SELECT id FROM players)
+  GROUP BY 1, 2),
+busy AS (
+  SELECT DISTINCT o.id, su.player_id FROM o
+  JOIN match_offer m ON abs(epoch(m.start_time) - epoch(o.start_time)) <= 14400 JOIN su ON su.match_id = m.id),
+c AS (
+  SELECT o.id AS match_id, v.player_id, v.visits, o.free,
+         row_number() OVER (PARTITION BY o.id ORDER BY v.visits DESC, v.player_id) AS position
+  FROM o JOIN v ON v.stadium_id = o.stadium_id
+  WHERE o.free > 0 AND NOT EXISTS (SELECT 1 FROM busy b WHERE b.id = o.id AND b.player_id = v.player_id))
+SELECT match_id, player_id, visits, CAST(position AS INTEGER) AS position FROM c WHERE position <= free
+"""

@@ -33,6 +33,8 @@ CASES = [
     (booking.players_with_signups, booking.PLAYERS_WITH_SIGNUPS_SQL),
     (attendance.match_lineups, attendance.MATCH_LINEUPS_SQL),
     (attendance.player_retention, attendance.PLAYER_RETENTION_SQL),
+    (attendance.repeat_no_shows, attendance.REPEAT_NO_SHOWS_SQL),
+    (attendance.match_invitations, attendance.MATCH_INVITATIONS_SQL),
 ]
 
 
