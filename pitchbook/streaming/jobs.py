@@ -123,7 +123,8 @@ UNION ALL SELECT 'products', id, name FROM products
 COUNT_SCHEMA = "match_id bigint, signups bigint"
 
 
-def _places(spark: SparkSession, root: str, counts: DataFrame) -> DataFrame:
+def places_left(spark: SparkSession, root: str, counts: DataFrame) -> DataFrame:
+    """``counts`` (``match_id, signups`` and others) of known matches with ``capacity`` and ``places_left``."""
     capacity = (
         read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"), "stadium_id")
         .join(read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "max_players"),
@@ -144,6 +145,17 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def all_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every version of every bucket of the table at ``path``; no rows before the first one is written."""
+    full = f"{schema}, bucket int, version bigint"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+
+
 def current_rows(
     spark: SparkSession, path: str, schema: str, before: int | None = None, only: list[int] | None = None
 ) -> DataFrame:
@@ -156,11 +168,7 @@ def current_rows(
     bucket) are looked up first and turned into partition filters, so a read
     touches one version per bucket, not the history.
     """
-    full = f"{schema}, bucket int, version bigint"
-    try:
-        table = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    table = all_versions(spark, path, schema)
     versions = table.select("bucket", "version").distinct()
     if before is not None:
         versions = versions.where(F.col("version") < before)
@@ -168,7 +176,7 @@ def current_rows(
         versions = versions.where(F.col("bucket").isin(only))
     latest = versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()
     if not latest:
-        return spark.createDataFrame([], full)
+        return table
     chosen = reduce(
         lambda a, b: a | b, [(F.col("bucket") == r["bucket"]) & (F.col("version") == r["version"]) for r in latest]
     )
@@ -241,7 +249,7 @@ def stream_free_places(
         publish_counts(spark, table, batch, batch_id, buckets, add=False)
 
     drain(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoints/signup_counts")
-    return _places(spark, root, current_rows(spark, table, COUNT_SCHEMA).select("match_id", "signups"))
+    return places_left(spark, root, current_rows(spark, table, COUNT_SCHEMA).select("match_id", "signups"))
 
 
 STREAM_FREE_PLACES_SQL = """
@@ -365,11 +373,10 @@ def stream_signup_ingest(
 
     stream = stream_table(spark, root, "matches_players", source, files_per_batch)
     drain(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/ingest")
-    after = _places(
+    after = places_left(
         spark,
         root,
-        spark.read.schema(f"{COUNT_SCHEMA}, bucket int, version bigint").parquet(counts)
-        .select("match_id", "signups", F.col("version").alias("batch_id")),
+        all_versions(spark, counts, COUNT_SCHEMA).select("match_id", "signups", F.col("version").alias("batch_id")),
     ).select("match_id", "batch_id", "places_left")
     return (
         published(spark, decisions, DECISION_SCHEMA)
@@ -384,4 +391,4 @@ def stream_signup_ingest(
 
 def current_places(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Places left of every match the streaming ingest has admitted sign-ups for, as of now."""
-    return _places(spark, root, current_rows(spark, f"{out}/signup_counts", COUNT_SCHEMA).select("match_id", "signups"))
+    return places_left(spark, root, current_rows(spark, f"{out}/signup_counts", COUNT_SCHEMA).select("match_id", "signups"))

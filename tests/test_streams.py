@@ -6,11 +6,12 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pitchbook.plans import maintenance
-from pitchbook.streaming import jobs
+from pitchbook.streaming import cancellations, jobs
 from tests.compare import assert_same, run_sql
 from tests.conftest import snapshot
 
@@ -145,3 +146,32 @@ def test_ingest_appends_admitted_rows_and_keeps_places_current(spark, scratch_di
         cap = capacity.loc[match_id]
         if not pd.isna(cap):
             assert row["places_left"] == cap - row["signups"]
+
+
+@pytest.mark.parametrize("snap", ["sf0.001", "odd"])
+def test_cancellations_remove_signups_whatever_the_order(spark, scratch_dir, snap):
+    root = snapshot(snap)
+    expected = run_sql(root, cancellations.STREAM_CANCELLATIONS_SQL)
+    tables = ("matches_players", "cancellations")
+    # All cancellations come before the last sign-ups, and the job stops and resumes between the two.
+    sources = {name: os.path.join(scratch_dir, name) for name in tables}
+    staged = split_table(root, "matches_players", os.path.join(scratch_dir, "staged"), 3, order="player_id")
+    split_table(root, "cancellations", sources["cancellations"], 2)
+    os.makedirs(sources["matches_players"])
+    out = os.path.join(scratch_dir, "out")
+    for paths in (staged[:1], staged[1:]):
+        for path in paths:
+            os.link(path, os.path.join(sources["matches_players"], os.path.basename(path)))
+        got = cancellations.stream_cancellations(spark, root, out=out, sources=sources)
+    assert_same(got, expected)
+
+
+def test_ingest_of_unknown_matches_only(spark, scratch_dir):
+    root = snapshot("sf0.001")
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    signups = pq.read_table(os.path.join(root, "matches_players.parquet")).slice(0, 3)
+    unknown = signups.set_column(0, "match_id", pa.array([-1, -2, -2], pa.int64()))
+    pq.write_table(unknown, os.path.join(source, "part-0.parquet"))
+    got = jobs.stream_signup_ingest(spark, root, out=os.path.join(scratch_dir, "out"), source=source).collect()
+    assert [(r.decision, r.places_after) for r in got] == [("unknown_match", None)] * 3
