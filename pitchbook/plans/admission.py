@@ -127,7 +127,7 @@ def signup_ingest(
             "id",
             "stadium_id",
             "start_time",
-            F.when(F.col("_touched"), F.col("_new").cast("smallint")).otherwise(F.col("places")).alias("places"),
+            F.when(F.col("_touched"), F.col("_new")).otherwise(F.col("places").cast("long")).alias("places"),
             F.lit(batch_key).alias("batch"),
         ),
         f"{out}/match_offer",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -433,10 +434,12 @@ def _location(spark: SparkSession, table: str) -> str | None:
 
 
 def _same_place(stored: str | None, path: str) -> bool:
-    """Whether a catalog location (qualified, e.g. ``file:/...``) names ``path``."""
+    """Whether a catalog location (qualified, e.g. ``file:/...``) is ``path``, which may leave out the file system."""
     if stored is None:
         return False
-    return stored.removeprefix("file:").rstrip("/").endswith(path.removeprefix("file:").rstrip("/"))
+    kept, wanted = urlparse(stored), urlparse(path)
+    same_system = not wanted.scheme or (kept.scheme, kept.netloc) == (wanted.scheme, wanted.netloc)
+    return same_system and kept.path.rstrip("/") == wanted.path.rstrip("/")
 
 
 def define_tables(

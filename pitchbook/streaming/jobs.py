@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -156,6 +155,28 @@ def all_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
+def newest_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """The newest version of each bucket of the table at ``path``, or the newest before micro-batch ``before``.
+
+    Each micro-batch notes them in a small file of its own, so the next one
+    opens just that file, however many versions there are.
+    """
+    notes = f"{path}_versions"
+    if before == 0:
+        return {}
+    try:
+        if before is None:
+            noted = spark.read.schema("bucket int, version bigint, batch bigint").parquet(notes)
+            noted = noted.where(F.col("batch") == noted.agg(F.max("batch")).first()[0])
+        else:
+            noted = spark.read.schema("bucket int, version bigint").parquet(f"{notes}/batch={before - 1}")
+        return {r["bucket"]: r["version"] for r in noted.collect()}
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND" or before:
+            raise
+        return {}
+
+
 def current_rows(
     spark: SparkSession, path: str, schema: str, before: int | None = None, only: list[int] | None = None
 ) -> DataFrame:
@@ -164,23 +185,15 @@ def current_rows(
     The table at ``path`` is partitioned by ``bucket`` and ``version`` (the
     micro-batch that wrote it); a bucket's latest version holds every row of
     the bucket.  ``before`` ignores versions from that micro-batch on, and
-    ``only`` restricts the buckets.  The latest versions (one number per
-    bucket) are looked up first and turned into partition filters, so a read
-    touches one version per bucket, not the history.
+    ``only`` restricts the buckets.  Only the folders of the latest versions are
+    listed and read, not the history.
     """
-    table = all_versions(spark, path, schema)
-    versions = table.select("bucket", "version").distinct()
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    if only is not None:
-        versions = versions.where(F.col("bucket").isin(only))
-    latest = versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-    if not latest:
-        return table
-    chosen = reduce(
-        lambda a, b: a | b, [(F.col("bucket") == r["bucket"]) & (F.col("version") == r["version"]) for r in latest]
-    )
-    return table.where(chosen)
+    full = f"{schema}, bucket int, version bigint"
+    latest = newest_versions(spark, path, before)
+    folders = [f"{path}/bucket={b}/version={v}" for b, v in latest.items() if only is None or b in only]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
 def publish_counts(
@@ -194,8 +207,17 @@ def publish_counts(
     """
     updates = changes.select("match_id", "signups", bucket_of("match_id", buckets).alias("bucket"))
     touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
+    if touched:
+        merge_counts(spark, path, updates, batch_id, touched, add)
+    latest = newest_versions(spark, path, before=batch_id) | dict.fromkeys(touched, batch_id)
+    noted = spark.createDataFrame(list(latest.items()), "bucket int, version bigint").coalesce(1)
+    noted.write.mode("overwrite").parquet(f"{path}_versions/batch={batch_id}")
+
+
+def merge_counts(
+    spark: SparkSession, path: str, updates: DataFrame, batch_id: int, touched: list[int], add: bool
+) -> None:
+    """Write version ``batch_id`` of the buckets ``touched``: their previous rows with ``updates`` merged in."""
     previous = current_rows(spark, path, COUNT_SCHEMA, before=batch_id, only=touched).select(
         "match_id", "signups", "bucket"
     )
