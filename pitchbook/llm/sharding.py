@@ -104,9 +104,11 @@ def with_shard(records: DataFrame, slot_map: DataFrame, key: str, slots: int = S
     The map has one small row per slot, so it is broadcast and the records
     aren't shuffled.
     """
-    small = slot_map.select(F.col("virtual_slot").alias("_slot"), F.col("shard").alias("_shard"))
-    marked = records.drop("shard").withColumn("_slot", virtual_slot(F.col(key), slots))
-    return marked.join(F.broadcast(small), "_slot").drop("_slot").withColumnRenamed("_shard", "shard")
+    names = [c for c in records.columns if c != "shard"]
+    here = virtual_slot(F.col(f"r.`{key}`"), slots) == F.col("m.virtual_slot")
+    return records.alias("r").join(F.broadcast(slot_map.alias("m")), here).select(
+        *[F.col(f"r.`{c}`") for c in names], F.col("m.shard")
+    )
 
 
 def balanced_shards(records: DataFrame, key: str, text: str, shards: int, slots: int = SLOTS) -> DataFrame:

@@ -104,6 +104,15 @@ def test_shards_are_even_and_places_gapless(spark):
         assert sorted(part["slot"]) == list(range(len(part)))
 
 
+def test_shards_leave_other_columns_alone(spark):
+    names = "id long, text string, virtual_slot string, _slot string, shard string, size string"
+    rows = spark.createDataFrame([(k, None if k % 3 else "word " * k, "a", "b", "c", "d") for k in range(50)] + [(None,) * 6], names)
+    got = sharding.balanced_shards(rows, "id", "text", shards=3)
+    assert got.columns == ["id", "text", "virtual_slot", "_slot", "size", "shard"]
+    assert got.drop("shard").exceptAll(rows.drop("shard")).count() == 0 and got.count() == 51
+    assert {r.shard for r in got.collect()} == {0, 1, 2}
+
+
 def test_adding_a_shard_moves_few_slots(spark, scratch_dir):
     totals = spark.range(500).select(F.col("id").cast("int").alias("virtual_slot"), (F.col("id") % 37 + 1).alias("n_bytes"))
     before = dict(sharding.rebalance(totals, scratch_dir, 4, slots=512, first=True).collect())
