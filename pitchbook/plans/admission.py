@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchbook.functions.timecols import ntz, shift
 from pitchbook.operators.admission import ADMITTED, UNKNOWN_MATCH, admit
 from pitchbook.operators.ranking import consecutive_ids
-from pitchbook.sources.sinks import cut_lineage, default_output, replace_partition
+from pitchbook.sources.sinks import default_output, replace_partition, write_table
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -61,7 +61,7 @@ def signup_ingest(
     decided per player in arrival order; admitted rows are appended to the
     sign-up table as the batch's partition, rows naming unknown matches are
     quarantined, and the places of every touched match are rewritten in the
-    next state of ``match_offer``.  The decisions are checkpointed once, so all
+    next state of ``match_offer``.  The decisions are written once, so all
     writes see the same result, and each write replaces only the batch's own
     partition: a rerun of the batch appends nothing twice.
 
@@ -100,14 +100,15 @@ def signup_ingest(
         .join(stadiums, "stadium_id", "left")
         .select("match_id", (F.col("max_players").cast("long") - F.col("_taken")).alias("places_after"))
     )
-    result = cut_lineage(
+    result = write_table(
         decided.join(places, "match_id", "left").select(
             "match_id",
             "player_id",
             "signed_at",
             "decision",
             F.when(F.col("decision") == ADMITTED, F.col("places_after")).alias("places_after"),
-        )
+        ),
+        f"{out}/decisions",
     )
 
     tagged = result.withColumn("batch", F.lit(batch_key))

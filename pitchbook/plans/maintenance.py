@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchbook.functions.text import comparable
 from pitchbook.functions.timecols import ntz, parse_day_month_time, years_before
-from pitchbook.sources.sinks import append_rows, cut_lineage, default_output, replace_part, write_table
+from pitchbook.sources.sinks import append_rows, default_output, replace_part, write_table
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -38,7 +38,7 @@ def archive_expired(
     """Move sign-ups of matches that started over ``weeks`` weeks ago into the history table.
 
     Matches that some media row names stay live with their sign-ups.  The set
-    of purged matches is computed once and checkpointed, so the history, the
+    of purged matches is computed once and written, so the history, the
     new ``match_offer`` and the new ``matches_players`` all follow the same
     decision.  History is the part of its cutoff in the history table; a rerun
     replaces that part, even by an empty one, instead of appending twice.  Returns the history rows.
@@ -48,10 +48,11 @@ def archive_expired(
     matches = read_table(spark, root, "match_offer")
     signups = read_table(spark, root, "matches_players")
     media = read_table(spark, root, "media").select(F.col("match_id").alias("id"))
-    purged = cut_lineage(
+    purged = write_table(
         matches.where(F.col("start_time") < ntz(cutoff))
         .join(media, "id", "left_anti")
-        .select(F.col("id").alias("match_id"), "start_time", "stadium_id")
+        .select(F.col("id").alias("match_id"), "start_time", "stadium_id"),
+        f"{out}/archived_matches",
     )
     stadiums = read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "address")
     players = _players_once(spark, root, "firstname").withColumnRenamed("id", "player_id")
@@ -388,7 +389,7 @@ def copy_players(
     wanted = [int(i) for i in ids]
     players = read_table(spark, root, "players")
     chosen = players.where(F.col("id").isin(wanted))
-    copied = cut_lineage(chosen.select(*columns))
+    copied = chosen.select(*columns)
     append_rows(copied, f"{out}/target/players")
     if move:
         write_table(players.where(~F.col("id").isin(wanted)), f"{out}/players")
@@ -424,10 +425,11 @@ def restrict_player_delete(
         .distinct()
         .withColumn("_ref", F.lit(True))
     )
-    decided = cut_lineage(
+    decided = write_table(
         doomed.join(refs, "id", "left").select(
             F.col("id").alias("player_id"), F.coalesce(F.col("_ref"), F.lit(False)).alias("blocked")
-        )
+        ),
+        f"{out}/player_deletes",
     )
     deleted = decided.where(~F.col("blocked")).select(F.col("player_id").alias("id"))
     write_table(players.join(deleted, "id", "left_anti"), f"{out}/players")
