@@ -28,15 +28,21 @@ SENTENCES = {
     "mit-named": "@ under the mit license",
     "mit-title": "the mit license",
     "apache-2-named": "@ under the apache license version 2 0",
-    "apache-2-header": "licensed under the apache license version 2 0 the license you may not use this file except in "
-    "compliance with the license",
+    "apache-2-header": "licensed under the apache license version 2 0 the license",
+    "apache-2-use": "you may not use this file except in compliance with the license",
     "apache-2-copy": "you may obtain a copy of the license at @",
     "gpl-named": "@ under the gnu general public license",
     "gpl-2-named": "@ under the gnu general public license version 2",
     "gpl-3-named": "@ under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation either version @ of the license or at your "
-    "option any later version",
+    "gpl-free": "this program is free software",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published "
+    "by the free software foundation",
+    "gpl-2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+    "published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+    "published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-2-later": "either version 2 of the license or at your option any later version",
+    "gpl-3-later": "either version 3 of the license or at your option any later version",
     "lgpl-named": "@ under the gnu lesser general public license @",
     "bsd-use": "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met",
@@ -64,14 +70,24 @@ RULES = (
     ("MIT", ("mit-title", "mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("apache-2-header", "apache-2-copy")),
+    ("Apache-2.0", ("apache-2-header", "apache-2-use", "apache-2-copy")),
+    ("Apache-2.0", ("apache-2-header", "apache-2-use")),
     ("Apache-2.0", ("apache-2-header",)),
     ("Apache-2.0", ("apache-2-named",)),
     ("MIT", ("mit-named",)),
     ("MIT", ("mit-title",)),
     ("GPL-3.0", ("gpl-3-named",)),
     ("GPL-2.0", ("gpl-2-named",)),
-    ("GPL", ("gpl-free",)),
+    ("GPL-3.0", ("gpl-free", "gpl-3-terms")),
+    ("GPL-3.0", ("gpl-free", "gpl-terms", "gpl-3-later")),
+    ("GPL-3.0", ("gpl-3-terms",)),
+    ("GPL-3.0", ("gpl-terms", "gpl-3-later")),
+    ("GPL-2.0", ("gpl-free", "gpl-2-terms")),
+    ("GPL-2.0", ("gpl-free", "gpl-terms", "gpl-2-later")),
+    ("GPL-2.0", ("gpl-2-terms",)),
+    ("GPL-2.0", ("gpl-terms", "gpl-2-later")),
+    ("GPL", ("gpl-free", "gpl-terms")),
+    ("GPL", ("gpl-terms",)),
     ("GPL", ("gpl-named",)),
     ("LGPL", ("lgpl-named",)),
     ("MPL-2.0", ("mpl-2-named",)),
@@ -85,8 +101,9 @@ RULES = (
     ("Unlicense", ("unlicense",)),
 )
 
-#: A sentence ends at a full stop, colon, semicolon, question or exclamation mark before white space, or at an empty line.
-SENTENCE_END = re.compile(r"[.:;?!]+\s+|\n\s*\n|\Z")
+#: A sentence ends at a full stop, colon, semicolon, question or exclamation mark before white space, or at an empty line,
+#: which may hold comment signs.  The full stop of ``v. 2.0`` ends none.
+SENTENCE_END = re.compile(r"[.:;?!]+(?<!\b[vV]\.)\s+|\n[\s#*/]*\n|\Z")
 NOT_WORD = re.compile(r"[^a-z0-9]+")
 
 #: Each known sentence holds one of these, so others needn't be looked up.
