@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pitchbook.llm.tables import read_texts
 
-#: Sentences in normal form (see ``normal_form``) with their identifiers; ``@`` stands for any words.
+#: Sentences in normal form (see ``normal_form``) with their identifiers; ``@`` stands for any words.  Those of the form
+#: ``@ under ... @`` are short notices: a sentence may hold several, and of two that begin alike the longer one counts.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files the software to deal in the software without restriction including without "
@@ -25,15 +26,15 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or "
     "substantial portions of the software",
     "as-is": "the software is provided as is without warranty of any kind express or implied @",
-    "mit-named": "@ under the mit license",
+    "mit-named": "@ under the mit license @",
     "mit-title": "the mit license",
-    "apache-2-named": "@ under the apache license version 2 0",
+    "apache-2-named": "@ under the apache license version 2 0 @",
     "apache-2-header": "licensed under the apache license version 2 0 the license",
     "apache-2-use": "you may not use this file except in compliance with the license",
     "apache-2-copy": "you may obtain a copy of the license at @",
-    "gpl-named": "@ under the gnu general public license",
-    "gpl-2-named": "@ under the gnu general public license version 2",
-    "gpl-3-named": "@ under the gnu general public license version 3",
+    "gpl-named": "@ under the gnu general public license @",
+    "gpl-2-named": "@ under the gnu general public license version 2 @",
+    "gpl-3-named": "@ under the gnu general public license version 3 @",
     "gpl-free": "this program is free software",
     "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published "
     "by the free software foundation",
@@ -53,12 +54,18 @@ SENTENCES = {
     "bsd-names": "neither the name of @ may be used to endorse or promote products derived from this software without "
     "specific prior written permission",
     "mpl-2-named": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-named": "@ under cc by",
-    "cc-by-sa-named": "@ under cc by sa",
-    "cc-by-nc-named": "@ under cc by nc",
-    "cc-by-4-named": "@ under cc by 4 0",
-    "cc-by-sa-4-named": "@ under cc by sa 4 0",
-    "cc-by-nc-4-named": "@ under cc by nc 4 0",
+    "cc-by-named": "@ under cc by @",
+    "cc-by-sa-named": "@ under cc by sa @",
+    "cc-by-nc-named": "@ under cc by nc @",
+    "cc-by-nd-named": "@ under cc by nd @",
+    "cc-by-nc-sa-named": "@ under cc by nc sa @",
+    "cc-by-nc-nd-named": "@ under cc by nc nd @",
+    "cc-by-4-named": "@ under cc by 4 0 @",
+    "cc-by-sa-4-named": "@ under cc by sa 4 0 @",
+    "cc-by-nc-4-named": "@ under cc by nc 4 0 @",
+    "cc-by-nd-4-named": "@ under cc by nd 4 0 @",
+    "cc-by-nc-sa-4-named": "@ under cc by nc sa 4 0 @",
+    "cc-by-nc-nd-4-named": "@ under cc by nc nd 4 0 @",
     "cc0-named": "@ under cc0 @",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
@@ -91,9 +98,15 @@ RULES = (
     ("GPL", ("gpl-named",)),
     ("LGPL", ("lgpl-named",)),
     ("MPL-2.0", ("mpl-2-named",)),
+    ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-4-named",)),
+    ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd-4-named",)),
+    ("CC-BY-ND-4.0", ("cc-by-nd-4-named",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-named",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-named",)),
     ("CC-BY-4.0", ("cc-by-4-named",)),
+    ("CC-BY-NC-SA", ("cc-by-nc-sa-named",)),
+    ("CC-BY-NC-ND", ("cc-by-nc-nd-named",)),
+    ("CC-BY-ND", ("cc-by-nd-named",)),
     ("CC-BY-NC", ("cc-by-nc-named",)),
     ("CC-BY-SA", ("cc-by-sa-named",)),
     ("CC-BY", ("cc-by-named",)),
@@ -110,11 +123,22 @@ NOT_WORD = re.compile(r"[^a-z0-9]+")
 CUES = ("licen", "software", "copyright", "redistribution", "under cc", "neither the name")
 
 EXACT = {sentence: name for name, sentence in SENTENCES.items() if "@" not in sentence}
+#: What short notices say after ``under``, with their identifiers.
+NOTICES = {
+    sentence[len("@ under ") : -len(" @")].removeprefix("the "): name
+    for name, sentence in SENTENCES.items()
+    if sentence.startswith("@ under ") and sentence.endswith(" @")
+}
 OPEN = [
     (name, re.compile(re.escape(sentence).replace("@\\ ", "(?:.* )?").replace("\\ @", "(?: .*)?").replace("@", ".*")))
     for name, sentence in SENTENCES.items()
-    if "@" in sentence
+    if "@" in sentence and name not in NOTICES.values()
 ]
+UNDER = re.compile(r"\bunder\b")
+#: A licence after ``under`` or after another licence, as in ``under the terms of either the MIT License or ...``.
+NOTICE = re.compile(
+    r"(?: (?:the|a|an|terms|conditions|of|both|either|and|or))* (%s)\b" % "|".join(sorted(NOTICES, key=len, reverse=True))
+)
 
 
 def normal_form(sentence: str) -> str:
@@ -122,13 +146,30 @@ def normal_form(sentence: str) -> str:
     return NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
-def sentence_name(sentence: str) -> str | None:
-    """The identifier of a known sentence, else None."""
+def notice_names(plain: str) -> list[str]:
+    """The identifiers of the short notices in a sentence in normal form, in order."""
+    names, at = [], 0
+    while under := UNDER.search(plain, at):
+        at = under.end()
+        while notice := NOTICE.match(plain, at):
+            names.append(NOTICES[notice[1]])
+            at = notice.end()
+    return names
+
+
+def sentence_names(sentence: str) -> list[str]:
+    """The identifier of a known sentence, or those of all short notices in it; empty for an unknown one."""
     lower = sentence.lower()
     if not any(cue in lower for cue in CUES):
-        return None
+        return []
     plain = normal_form(sentence)
-    return EXACT.get(plain) or next((name for name, form in OPEN if form.fullmatch(plain)), None)
+    name = EXACT.get(plain) or next((name for name, form in OPEN if form.fullmatch(plain)), None)
+    return [name] if name else notice_names(plain)
+
+
+def sentence_name(sentence: str) -> str | None:
+    """The first identifier of a known sentence, else None."""
+    return next(iter(sentence_names(sentence)), None)
 
 
 def named_licences(text: str | None) -> list[tuple[str, int, int]]:
@@ -143,8 +184,7 @@ def named_licences(text: str | None) -> list[tuple[str, int, int]]:
         return []
     known, start = [], 0
     for end in SENTENCE_END.finditer(text):
-        if name := sentence_name(text[start : end.start()]):
-            known.append((name, start, end.start()))
+        known += [(name, start, end.start()) for name in sentence_names(text[start : end.start()])]
         start = end.end()
     found, k = [], 0
     while k < len(known):
