@@ -19,13 +19,25 @@ from pitchbook.llm.simhash import near_duplicate_groups
 from pitchbook.llm.tables import read_texts, stored
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` but for those whose id is in ``ids``; rows without an id stay.
+def with_row_keys(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells every row from all others, and that column's name.
 
-    The ids are written first, so that Spark knows their size when it joins:
+    Ids may be null or repeat.  The keys are written with the rows, so they
+    are the same whenever the table is read.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
+def without(docs: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``docs`` but for the rows whose ``key`` is in ``rows``, and without that column.
+
+    The keys are written first, so that Spark knows their size when it joins:
     few of them are broadcast, and the texts stay where they are.
     """
-    return docs.join(stored(ids.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(rows.select(key).distinct(), name), key, "left_anti").drop(key)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +49,18 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs, "doc_id", "text", words=3, max_bits=3)
-    return without(docs, groups.where("doc_id <> component_id"), "near-copies")
+    """The document with the smallest id of each group of near copies; one without an id only if none has one."""
+    keyed, key = with_row_keys(docs, "rows-to-compare")
+    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", key).alias("rank"), "text")
+    groups = near_duplicate_groups(ranked, "rank", "text", words=3, max_bits=3)
+    return without(keyed, groups.where("rank <> component_id").select(f"rank.{key}"), key, "near-copies")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = benchmark_matches(docs, "doc_id", "text", read_texts(spark, sf_dir, "benchmark"), "item_id", "text")
-    return without(docs, found, "contaminated")
+    keyed, key = with_row_keys(docs, "rows-to-search")
+    found = benchmark_matches(keyed, key, "text", read_texts(spark, sf_dir, "benchmark"), "item_id", "text")
+    return without(keyed, found, key, "contaminated")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -188,3 +188,17 @@ def test_pipeline_on_rows_with_nulls(spark):
     for _, stage in corpus_pipeline.STAGES:
         nulls = stage(spark, nulls, snapshot("odd"))
     assert nulls.count() > 0
+
+
+def test_copies_and_benchmark_items_go_whatever_their_ids(spark):
+    root = snapshot("sf0.01")
+    item = read_texts(spark, root, "benchmark").orderBy("item_id").first().text
+    own = [" ".join(f"{w}{k}" for k in range(40)) for w in "abc"]
+    # Ids are missing or repeated on purpose.
+    rows = [(None, own[0])] * 3 + [(5, own[0])] * 3 + [(7, own[0])] + [(None, own[1])] * 3 + [(5, own[2])]
+    table = lambda rows: spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_near_copies(spark, table(rows), root).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(5, own[0]), (None, own[1]), (5, own[2])])
+    held = [(None, f"before {item} after"), (None, own[0]), (5, item), (5, own[1])]
+    kept = corpus_pipeline.without_benchmark_items(spark, table(held), root).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, own[0]), (5, own[1])])
