@@ -3,8 +3,9 @@
 Each source has a repetition rate: how often its documents should appear on
 average so that the mix has the wanted weights.  Every document draws its own
 number of copies from a Poisson distribution with that mean; the draw inverts
-the distribution at a number hashed from the document's key, so it needs no
-coordination between tasks and comes out the same whenever it is repeated.
+the distribution at a number hashed from the document's key and text, so it
+needs no coordination between tasks and comes out the same whenever it is
+repeated.  Only rows that are equal in both draw by their place in the table.
 """
 
 from __future__ import annotations
@@ -75,6 +76,24 @@ def copies(key: Column, steps: Column, draws: Column, seed: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), draw)
 
 
+def with_draw_keys(records: DataFrame, key: str, text: str) -> DataFrame:
+    """``records`` as column ``_row``, with a number ``_draw`` that no two rows share but by chance.
+
+    It is a hash of key and text, and for rows that have these in common with
+    another one also of the row's place in ``records``.
+    """
+    same = F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"), F.col(f"`{key}`").isNull())
+    repeated = records.select(same.alias("_same")).groupBy("_same").count().where("count > 1")
+    repeated = stored(repeated.select("_same", F.lit(True).alias("_repeated")), "repeated-records")
+    rows = records.select(
+        F.struct(*[F.col(f"`{c}`") for c in records.columns]).alias("_row"),
+        same.alias("_same"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    own = F.when(F.col("_repeated"), F.xxhash64("_same", "_place")).otherwise(F.col("_same"))
+    return rows.join(repeated, "_same", "left").select("_row", own.alias("_draw"))
+
+
 def mix_sources(
     records: DataFrame,
     key: str,
@@ -88,18 +107,18 @@ def mix_sources(
     """``records`` with each row repeated by its draw, in a random order over all partitions.
 
     Rows keep all their columns; a row that draws 0 is left out of this mix.
-    Rows without a source form a source of their own.  Rows with equal keys
-    draw alike.  The order follows a hash of key and copy: copies of one
-    document and rows of one source end up spread over the whole output.
+    Rows without a source form a source of their own.  Every row draws for
+    itself, also if its key is null or repeated.  The order follows a hash of
+    row and copy: copies of one document and rows of one source end up spread
+    over the whole output.
     """
     rates = repetition_rates(records, source, record_bytes(F.col(text)), weights, epochs, flatten)
     names = records.columns
-    rows = records.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
-    one = rows.join(rates, F.col(f"_row.`{source}`").eqNullSafe(F.col("source_key")))
-    n = copies(F.col(f"_row.`{key}`"), F.col("steps"), F.col("draws"), seed)
-    drawn = one.select("_row", n.alias("_n")).where("_n > 0")
-    each = drawn.select("_row", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-    order = F.xxhash64(F.col(f"_row.`{key}`"), F.col("_copy"), F.lit(seed + 1))
+    one = with_draw_keys(records, key, text).join(rates, F.col(f"_row.`{source}`").eqNullSafe(F.col("source_key")))
+    n = copies(F.col("_draw"), F.col("steps"), F.col("draws"), seed)
+    drawn = one.select("_row", "_draw", n.alias("_n")).where("_n > 0")
+    each = drawn.select("_row", "_draw", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    order = F.xxhash64(F.col("_draw"), F.col("_copy"), F.lit(seed + 1))
     shuffled = each.select("_row", order.alias("_order")).repartition("_order").sortWithinPartitions("_order")
     return shuffled.select(*[F.col(f"_row.`{c}`").alias(c) for c in names])
 

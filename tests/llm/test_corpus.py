@@ -145,6 +145,22 @@ def test_mix_reaches_the_target_weights(spark):
     assert mixing.mix_sources(rows.limit(0), "doc_id", "source", "text").count() == 0
 
 
+@pytest.mark.parametrize("same_text", [True, False])
+def test_rows_without_an_id_of_their_own_draw_for_themselves(spark, same_text):
+    k = F.col("id")
+    rows = spark.range(12_000).select(
+        F.when(k % 3 == 0, F.lit(None)).when(k % 3 == 1, F.lit(7)).otherwise(k).alias("doc_id"),
+        (F.lit("text") if same_text else F.format_string("text %05d", k)).alias("text"),
+        F.when(k % 3 == 0, "nameless").when(k % 3 == 1, "repeated").otherwise("own").alias("source"),
+    )
+    mix = mixing.mix_sources(rows, "doc_id", "source", "text")
+    n = {r.source: r["count"] for r in mix.groupBy("source").count().collect()}
+    assert n == {source: pytest.approx(4000, rel=0.06) for source in ("nameless", "repeated", "own")}
+    if not same_text:
+        # With a mean of one copy, e ** -1 of the rows are left out.
+        assert mix.distinct().count() == pytest.approx(12_000 * 0.632, rel=0.03)
+
+
 def test_large_means_are_drawn_in_parts(spark):
     rows = spark.range(3000).select(F.col("id"), F.lit(100.0).alias("mean"))
     n = mixing.copies(F.col("id"), mixing.poisson_steps(F.col("mean") / 7), F.lit(7), 1)
