@@ -109,13 +109,24 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
 DEFAULT_RANKS = {word: k for k, word in enumerate(COMMON_WORDS, 1)}
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover together, in order; spans that touch form one stretch."""
+    whole: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if whole and start <= whole[-1][1]:
+            whole[-1] = (whole[-1][0], max(end, whole[-1][1]))
+        else:
+            whole.append((start, end))
+    return whole
+
+
 def secret_spans(text: str | None, hardest: float = 8.0) -> list[tuple[int, int, str]]:
     """Secrets of a text as start, end (exclusive, in characters) and kind, in order.
 
     Kinds: ``assign`` (a credential word, a sign and a value of six or more
     characters), ``access`` (an access key id), ``hex`` (24 or more hexadecimal
     digits) and ``guess``: a value after a credential word that takes at least
-    10 to the power ``hardest`` guesses and overlaps none of the others.
+    10 to the power ``hardest`` guesses and isn't covered whole by the others.
     """
     if not text:
         return []
@@ -125,13 +136,14 @@ def secret_spans(text: str | None, hardest: float = 8.0) -> list[tuple[int, int,
     lower = text.lower()
     if any(cue in lower for cue in CUES):
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        taken = sorted((start, end) for start, end, _ in found)
+        taken = merged([(start, end) for start, end, _ in found])
         at = 0
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
-            if (at == len(taken) or taken[at][0] >= end) and guess_cost(text[start:end]) >= hardest:
+            covered = at < len(taken) and taken[at][0] <= start and end <= taken[at][1]
+            if not covered and guess_cost(text[start:end]) >= hardest:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
