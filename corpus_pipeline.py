@@ -68,9 +68,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return mix_sources(docs, "doc_id", "source", "text")
 
 
-def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their ``shard``, 0 to 7."""
-    return balanced_shards(docs, "doc_id", "text", shards=8)
+def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, slot_map: str | None = None) -> DataFrame:
+    """Documents with their ``shard``, 0 to 7; a map kept at ``slot_map`` is edited."""
+    return balanced_shards(docs, "doc_id", "text", shards=8, slot_map=slot_map)
 
 
 STAGES = [
@@ -82,9 +82,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the documents of ``sf_dir``; each result is written, and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, slot_map: str | None = None) -> DataFrame:
+    """All stages on the documents of ``sf_dir``; each result is written, and read by the next stage.
+
+    Name a place for the slot map to keep most documents in their shard from
+    one run to the next.
+    """
     docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+        more = {"slot_map": slot_map} if stage is in_shards else {}
+        docs = stored(stage(spark, docs, sf_dir, **more), f"corpus-{name}")
     return docs

@@ -8,6 +8,7 @@ moves its records together, so most records stay where they are.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,6 +99,23 @@ def rebalance(totals: DataFrame, path: str, shards: int, slots: int = SLOTS, fir
     return write_table(edited_map(totals, shards, slots, current).coalesce(1), path)
 
 
+def balanced_map(totals: DataFrame, path: str | None, shards: int, slots: int = SLOTS) -> DataFrame:
+    """The map at ``path`` edited for ``totals``, or a new one if there is none yet; either way it is stored.
+
+    Without a path a new map is kept in the session's checkpoint folder.
+    """
+    spark = totals.sparkSession
+    if path is None:
+        return rebalance(totals, slot_map_path(spark), shards, slots, first=True)
+    try:
+        read_latest(spark, path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rebalance(totals, path, shards, slots, first=True)
+    return rebalance(totals, path, shards, slots)
+
+
 def with_shard(records: DataFrame, slot_map: DataFrame, key: str, slots: int = SLOTS) -> DataFrame:
     """``records`` with column ``shard``; a column of that name is replaced.
 
@@ -111,13 +129,17 @@ def with_shard(records: DataFrame, slot_map: DataFrame, key: str, slots: int = S
     )
 
 
-def balanced_shards(records: DataFrame, key: str, text: str, shards: int, slots: int = SLOTS) -> DataFrame:
+def balanced_shards(
+    records: DataFrame, key: str, text: str, shards: int, slots: int = SLOTS, slot_map: str | None = None
+) -> DataFrame:
     """``records`` with column ``shard``, 0 to ``shards - 1``, so that the bytes of ``text`` are spread evenly.
 
-    Starts a new stored map.  Rows with equal keys share a shard.
+    ``slot_map`` is where the map is kept from run to run, so that most
+    records stay in their shard; without it, each call starts a new one.  Rows
+    with equal keys share a shard.
     """
     sizes = records.select(virtual_slot(F.col(key), slots).alias("virtual_slot"), record_bytes(F.col(text)).alias("size"))
-    return with_shard(records, rebalance(slot_totals(sizes), slot_map_path(records.sparkSession), shards, slots, True), key, slots)
+    return with_shard(records, balanced_map(slot_totals(sizes), slot_map, shards, slots), key, slots)
 
 
 def slot_map_path(spark: SparkSession) -> str:
@@ -125,11 +147,14 @@ def slot_map_path(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/slot-map"
 
 
-def shard_documents_job(spark: SparkSession, root: str, shards: int = 8, slots: int = SLOTS) -> DataFrame:
+def shard_documents_job(
+    spark: SparkSession, root: str, shards: int = 8, slots: int = SLOTS, slot_map: str | None = None
+) -> DataFrame:
     """All documents dealt to ``shards`` shards of near-equal bytes.
 
     ``slot`` numbers the documents of a shard from 0 without gaps, slot after
-    virtual slot and by id within one.  A null text counts as empty.
+    virtual slot and by id within one.  A null text counts as empty.  A map
+    kept at ``slot_map`` is edited, so that most documents stay in their shard.
     """
     text = F.col("text")
     facts = stored(
@@ -142,9 +167,9 @@ def shard_documents_job(spark: SparkSession, root: str, shards: int = 8, slots:
         "document-sizes",
     )
     totals = slot_totals(facts)
-    slot_map = rebalance(totals, slot_map_path(spark), shards, slots, first=True)
+    shard_of = balanced_map(totals, slot_map, shards, slots)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slot_map.join(totals, "virtual_slot").select(
+    starts = shard_of.join(totals, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("start")
     )
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id")) - 1

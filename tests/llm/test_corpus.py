@@ -127,6 +127,21 @@ def test_adding_a_shard_moves_few_slots(spark, scratch_dir):
     assert moved < 0.3 * sum(loads.values())
 
 
+def test_documents_stay_in_their_shards_when_the_table_grows(spark, scratch_dir):
+    docs = read_texts(spark, snapshot("sf0.01"), "documents")
+    for name, part in (("small", docs.where("doc_id % 10 > 0")), ("grown", docs)):
+        part.write.parquet(f"{scratch_dir}/{name}/documents.parquet")
+    jobs = {
+        "job": lambda root, path: sharding.shard_documents_job(spark, root, slot_map=path),
+        "stage": lambda root, path: corpus_pipeline.in_shards(spark, read_texts(spark, root, "documents"), root, path),
+    }
+    for name, job in jobs.items():
+        shards = lambda root: dict(job(f"{scratch_dir}/{root}", f"{scratch_dir}/map-{name}").select("doc_id", "shard").collect())
+        before, after = shards("small"), shards("grown")
+        assert len(after) > len(before) and set(after.values()) == set(range(8))
+        assert sum(after[k] != shard for k, shard in before.items()) < 0.2 * len(before), name
+
+
 def test_mix_reaches_the_target_weights(spark):
     rows = spark.range(40_000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"),
