@@ -15,13 +15,16 @@ import argparse
 import inspect
 from datetime import datetime
 
-from pitchbook.plans import admission, attendance, booking, cycle, maintenance, people, quality, shop, social
+from pitchbook.plans import accounts, admission, attendance, booking, closing, cycle, maintenance, people, quality, shop, social
 from pitchbook.session import build_session
 from pitchbook.sources.sinks import write_table
-from pitchbook.streaming import cancellations
+from pitchbook.streaming import cancellations, waitlist
 from pitchbook.streaming import jobs as streaming
 
-MODULES = [booking, attendance, admission, people, social, shop, maintenance, quality, cycle, streaming, cancellations]
+MODULES = [
+    booking, attendance, admission, people, social, shop, accounts, closing, maintenance, quality, cycle, streaming,
+    cancellations, waitlist,
+]
 
 
 def available_jobs() -> dict[str, object]:

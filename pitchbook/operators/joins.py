@@ -10,17 +10,10 @@ def lookup_unique(df: DataFrame, dim: DataFrame, fk: str, key: str, value: str,
     """Add ``alias`` = ``dim.value`` of the single ``dim`` row whose ``key`` equals ``df.fk``.
 
     Behaves like a scalar subquery: NULL when no row matches, and the job
-    fails when a referenced key has several rows.  Keys are counted in the
-    same pass that joins them, so no separate validation job runs.
+    fails when a key that is looked up has several rows.  Repeated keys that
+    nobody looks up do no harm.
     """
-    per_key = dim.groupBy(key).agg(F.count("*").alias("_rows"), F.first(value).alias("_value"))
-    checked = per_key.select(
-        F.col(key).alias("_lookup_key"),
-        F.when(
-            F.col("_rows") > 1,
-            F.raise_error(F.concat(F.lit(f"lookup of {key} "), F.col(key).cast("string"), F.lit(" found several rows"))),
-        )
-        .otherwise(F.col("_value"))
-        .alias(alias),
-    )
-    return df.join(checked, df[fk] == checked["_lookup_key"], "left").drop("_lookup_key")
+    per_key = dim.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"), F.first(value).alias("_value"))
+    several = F.raise_error(F.concat(F.lit(f"lookup of {key} "), F.col("_key").cast("string"), F.lit(" found several rows")))
+    found = F.when(F.col("_rows") > 1, several).otherwise(F.col("_value"))
+    return df.join(per_key, df[fk] == F.col("_key"), "left").withColumn(alias, found).drop("_key", "_rows", "_value")

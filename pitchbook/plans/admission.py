@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchbook.functions.timecols import ntz, shift
 from pitchbook.operators.admission import ADMITTED, UNKNOWN_MATCH, admit
 from pitchbook.operators.ranking import consecutive_ids
-from pitchbook.sources.sinks import default_output, replace_partition, write_table
+from pitchbook.sources.sinks import default_output, replace_part, write_table
 from pitchbook.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -59,11 +59,11 @@ def signup_ingest(
 
     Stored sign-ups of known matches count as admitted.  Batch rows are
     decided per player in arrival order; admitted rows are appended to the
-    sign-up table as the batch's partition, rows naming unknown matches are
+    sign-up table as the batch's part, rows naming unknown matches are
     quarantined, and the places of every touched match are rewritten in the
     next state of ``match_offer``.  The decisions are written once, so all
     writes see the same result, and each write replaces only the batch's own
-    partition: a rerun of the batch appends nothing twice.
+    part, also by an empty one: a rerun of the batch appends nothing twice.
 
     Returns the batch's rows with ``decision`` and, for admitted rows, the
     places left after the batch (``places_after``).
@@ -111,28 +111,24 @@ def signup_ingest(
         f"{out}/decisions",
     )
 
-    tagged = result.withColumn("batch", F.lit(batch_key))
-    replace_partition(tagged.where(F.col("decision") == UNKNOWN_MATCH).select(
-        "match_id", "player_id", "signed_at", F.lit("unknown_match").alias("reason"), "batch"
-    ), f"{out}/quarantine", "batch")
-    replace_partition(
-        tagged.where(F.col("decision") == ADMITTED).select("match_id", "player_id", "signed_at", "batch"),
-        f"{out}/matches_players",
-        "batch",
+    replace_part(result.where(F.col("decision") == UNKNOWN_MATCH).select(
+        "match_id", "player_id", "signed_at", F.lit("unknown_match").alias("reason")
+    ), f"{out}/quarantine", batch_key)
+    replace_part(
+        result.where(F.col("decision") == ADMITTED).select("match_id", "player_id", "signed_at"), f"{out}/matches_players", batch_key
     )
     new_places = result.where(F.col("decision") == ADMITTED).select(
         F.col("match_id").alias("id"), F.col("places_after").alias("_new"), F.lit(True).alias("_touched")
     ).distinct()
-    replace_partition(
+    replace_part(
         matches.join(new_places, "id", "left").select(
             "id",
             "stadium_id",
             "start_time",
             F.when(F.col("_touched"), F.col("_new")).otherwise(F.col("places").cast("long")).alias("places"),
-            F.lit(batch_key).alias("batch"),
         ),
         f"{out}/match_offer",
-        "batch",
+        batch_key,
     )
     return result
 

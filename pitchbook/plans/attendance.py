@@ -1,4 +1,4 @@
-"""Who plays once cancellations are in, who keeps coming back, who often cancels, and whom to invite."""
+"""Who plays once cancellations are in and what they owe, who keeps coming back, who may cancel, and whom to invite."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchbook.functions.timecols import epoch_seconds, month_start, ntz
+from pitchbook.functions.timecols import band_holds, epoch_seconds, month_start, ntz, seconds_of_day
 from pitchbook.operators.holdings import CANCELLATION, SIGNUP, holding_changes
 from pitchbook.operators.ranking import competition_rank
 from pitchbook.sources.tables import DEFAULT_AS_OF, DESK_ACCOUNTS, read_table
@@ -225,3 +225,68 @@ c AS (
   WHERE o.free > 0 AND NOT EXISTS (SELECT 1 FROM busy b WHERE b.id = o.id AND b.player_id = v.player_id))
 SELECT match_id, player_id, visits, CAST(position AS INTEGER) AS position FROM c WHERE position <= free
 """
+
+
+# ---------------------------------------------------------------- player_invoices
+
+
+def player_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """What each player owes per month for the matches in which they had a place.
+
+    A place costs the lowest price among the stadium's bands that hold the
+    match's start; without such a band it is free and counted in ``unpriced``.
+    """
+    matches = read_table(spark, root, "match_offer").select("id", "stadium_id", "start_time")
+    bands = read_table(spark, root, "tariffs").withColumnRenamed("stadium_id", "_stadium")
+    held = (F.col("stadium_id") == F.col("_stadium")) & band_holds(seconds_of_day("start_time"), "tarif_starts", "tarif_ends")
+    prices = matches.join(bands, held, "left").groupBy(F.col("id").alias("match_id"), month_start("start_time").alias("month")).agg(
+        F.min("price").alias("price")
+    )
+    places = match_lineups(spark, root).where("plays").select("match_id", "player_id")
+    return places.join(prices, "match_id").groupBy("player_id", "month").agg(
+        F.count("*").alias("matches"),
+        F.count_if(F.col("price").isNull()).alias("unpriced"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
+    )
+
+
+PLAYER_INVOICES_SQL = f"""
+WITH line AS ({MATCH_LINEUPS_SQL}),
+m AS (SELECT id, stadium_id, start_time, hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time) AS t FROM match_offer),
+p AS (
+  SELECT m.id, any_value(m.start_time) AS start_time, min(b.price) AS price
+  FROM m LEFT JOIN tariffs b ON b.stadium_id = m.stadium_id AND
+    CASE WHEN tarif_starts <= tarif_ends THEN t BETWEEN tarif_starts AND tarif_ends ELSE t >= tarif_starts OR t <= tarif_ends END
+  GROUP BY m.id)
+SELECT player_id, CAST(date_trunc('month', start_time) AS DATE) AS month, count(*) AS matches,
+       count(*) - count(price) AS unpriced, CAST(coalesce(sum(price), 0) AS DECIMAL(20, 2)) AS amount
+FROM line JOIN p ON p.id = line.match_id WHERE plays GROUP BY ALL
+"""
+
+
+# ---------------------------------------------------------------- cancellation_risk
+
+
+def cancellation_risk(
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, prior_signups: float = 10
+) -> DataFrame:
+    """For each player and match first signed from ``as_of`` on, how likely the player is to cancel.
+
+    The estimate is the player's share of cancelled sign-ups, drawn towards
+    the share of all players as if they had ``prior_signups`` more sign-ups at
+    that rate.  It is learned from matches that began before ``as_of`` and
+    cancellations dated before it, so later ones change nothing.
+    """
+    pair = ["match_id", "player_id"]
+    starts = read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"), "start_time")
+    first = read_table(spark, root, "matches_players").groupBy(*pair).agg(F.min("signed_at").alias("signed_at")).join(starts, "match_id")
+    cancelled = read_table(spark, root, "cancellations").where(F.col("cancelled_at") < ntz(as_of)).groupBy(*pair).agg(
+        F.max("cancelled_at").alias("cancelled_at")
+    )
+    past = first.where((F.col("signed_at") < ntz(as_of)) & (F.col("start_time") < ntz(as_of))).join(cancelled, pair, "left")
+    habits = past.groupBy("player_id").agg(F.count("*").alias("n"), F.count_if(F.col("cancelled_at") >= F.col("signed_at")).alias("gone"))
+    # One row: the share of all players, one half if nobody ever signed up.
+    usual = habits.agg(((F.sum("gone") + 1) / (F.sum("n") + 2)).alias("usual")).select(F.coalesce("usual", F.lit(0.5)).alias("usual"))
+    known = (F.coalesce("gone", F.lit(0)) + prior_signups * F.col("usual")) / (F.coalesce("n", F.lit(0)) + prior_signups)
+    new = first.where(F.col("signed_at") >= ntz(as_of)).join(habits, "player_id", "left")
+    return new.withColumn("usual", usual.scalar()).select(*pair, "signed_at", known.alias("risk"))

@@ -246,6 +246,8 @@ def _checked_players(players: DataFrame) -> DataFrame:
         .groupBy("_email").agg(F.min("id").alias("_email_holder"))
     )
     phone_first = players.groupBy("phone").agg(F.min("id").alias("_phone_holder"))
+    # Of rows that share an id, the first in column order holds it.
+    id_first = copies.groupBy("id").agg(F.min(F.struct(*cols)).alias("_id_holder"))
     rules = domain_rules()["players"] + [
         ("email_taken", F.col("id") > F.col("_email_holder")),
         ("phone_taken", F.col("id") > F.col("_phone_holder")),
@@ -254,12 +256,16 @@ def _checked_players(players: DataFrame) -> DataFrame:
         copies.withColumn("_email", comparable(F.col("email")))
         .join(email_first, "_email", "left")
         .join(phone_first, "phone", "left")
-        .select(*cols, "_copies", broken_rules(rules).alias("_base"))
+        .join(id_first, "id")
+        .select(
+            *cols, "_copies", broken_rules(rules).alias("_base"),
+            F.struct(*cols).eqNullSafe(F.col("_id_holder")).cast("int").alias("_holds_id"),
+        )
     )
-    # One row keeps the row's own rules; its further copies also break the key.
-    first = checked.select(*cols, F.col("_base").alias("rules"))
+    # One copy of the holder keeps the row's own rules; all others also break the key.
+    first = checked.where("_holds_id = 1").select(*cols, F.col("_base").alias("rules"))
     repeats = checked.select(*cols, F.array_union(F.col("_base"), F.array(F.lit("repeated_id"))).alias("rules"),
-                             (F.col("_copies") - 1).alias("_more"))
+                             (F.col("_copies") - F.col("_holds_id")).alias("_more"))
     return first.unionByName(repeat_rows(repeats, "_more"))
 
 
@@ -301,7 +307,8 @@ def load_booking_tables(spark: SparkSession, root: str, out: str | None = None)
     }
 
     summaries = [
-        spark.read.parquet(written[name])
+        # The schema is given, as a table without rows leaves no file to infer it from.
+        spark.read.schema(f"{TABLES[name].ddl}, rules array<string>, verdict string").parquet(written[name])
         .groupBy()
         .agg(
             F.count("*").alias("rows_in"),

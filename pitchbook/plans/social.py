@@ -199,7 +199,7 @@ WHERE media_id IN (SELECT id FROM media WHERE user_id IN (
 def likes_by_gender(spark: SparkSession, root: str) -> DataFrame:
     """Likes given by women and by men, in one row; likes are counted per user before the join."""
     per_user = read_table(spark, root, "likes").groupBy("user_id").agg(F.count("*").alias("_n"))
-    genders = read_table(spark, root, "profiles").select(F.col("player_id").alias("user_id"), "gender")
+    genders = read_table(spark, root, "profiles").select(F.col("player_id").alias("user_id"), "gender").distinct()
     joined = per_user.join(genders, "user_id")
     return joined.agg(
         F.coalesce(F.sum(F.when(F.col("gender") == "f", F.col("_n"))), F.lit(0)).cast("long").alias("female_likes"),

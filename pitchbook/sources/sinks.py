@@ -15,6 +15,7 @@ import hashlib
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,21 +74,14 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/v={max(f.rpartition('/v=')[2].partition('/')[0] for f in files)}")
 
 
-def replace_partition(df: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace the ``partition_by`` partitions present in ``df`` of the table at ``path``.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the session's checkpoint folder and read back.
 
-    Dynamic partition overwrite: other partitions stay, so a rerun of one
-    archive cutoff or one batch replaces its own partition and appends nothing
-    twice.  Returns the table read back.
+    Later steps then start from the files: nothing before them is computed
+    again, also not when executors are lost, and Spark knows the table's size
+    when it picks a join.  The cluster clears the checkpoint folder.
     """
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .save(path)
-    )
-    return df.sparkSession.read.parquet(path)
+    return write_table(df, f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}")
 
 
 def replace_part(df: DataFrame, path: str, part: str) -> DataFrame:
@@ -110,6 +104,32 @@ def read_parts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/rows").join(newest, ["part", "v"], "left_semi").drop("v")
 
 
+def part_written(spark: SparkSession, path: str, part: str) -> bool:
+    """Whether :func:`replace_part` has written ``part`` of the table at ``path``."""
+    try:
+        return not spark.read.parquet(f"{path.rstrip('/')}/parts").where(F.col("part") == part).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def newest_rows_sql(path: str, part: str, columns: list[str]) -> str:
+    """A query for the newest version of ``part`` of a table that :func:`replace_part` writes, looked up whenever it runs."""
+    newest = f"(SELECT max(v) FROM parquet.`{path}/parts` WHERE part = '{part}')"
+    return f"SELECT {', '.join(columns)} FROM parquet.`{path}/rows` WHERE part = '{part}' AND v = {newest}"
+
+
+def read_earlier_parts(spark: SparkSession, path: str, part: str, schema: str) -> DataFrame:
+    """The parts named before ``part`` of a table that :func:`replace_part` writes; empty if there are none yet."""
+    try:
+        return read_parts(spark, path).where(F.col("part") < part)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, part string")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").format("parquet").save(path)

@@ -158,6 +158,37 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """``table.column`` names a row of ``parent``; ``cascades`` if deleting that row deletes the ones that name it."""
+
+    table: str
+    column: str
+    parent: str
+    cascades: bool = False
+
+
+#: The declared keys between the tables of a snapshot.
+FOREIGN_KEYS = (
+    ForeignKey("tariffs", "stadium_id", "stadiums", cascades=True),
+    ForeignKey("match_offer", "stadium_id", "stadiums", cascades=True),
+    ForeignKey("matches_players", "match_id", "match_offer", cascades=True),
+    ForeignKey("cancellations", "match_id", "match_offer", cascades=True),
+    ForeignKey("media", "match_id", "match_offer"),
+    ForeignKey("likes", "media_id", "media"),
+    ForeignKey("profiles", "player_id", "players"),
+    ForeignKey("matches_players", "player_id", "players"),
+    ForeignKey("cancellations", "player_id", "players"),
+    ForeignKey("media", "user_id", "players"),
+    ForeignKey("likes", "user_id", "players"),
+    ForeignKey("messages", "from_user_id", "players"),
+    ForeignKey("messages", "to_user_id", "players"),
+    ForeignKey("friend_requests", "initiator_user_id", "players"),
+    ForeignKey("friend_requests", "target_user_id", "players"),
+    ForeignKey("products", "catalog_id", "catalogs"),
+)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in the snapshot folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -10,6 +10,7 @@ import pytest
 
 from pitchbook.operators.admission import admit, fold_admissions
 from pitchbook.plans import admission, booking
+from pitchbook.sources.sinks import read_parts
 from tests.compare import assert_same, run_sql
 from tests.conftest import snapshot
 
@@ -85,10 +86,10 @@ def test_signup_ingest_matches_brute_force(spark, snap, scratch_dir):
     as_of = datetime(2024, 7, 1, 12, 0)
     got = admission.signup_ingest(spark, root, out=scratch_dir, as_of=as_of)
     assert_same(got, _brute_ingest(root, as_of, 4, 7))
-    appended = spark.read.parquet(f"{scratch_dir}/matches_players").count()
+    appended = read_parts(spark, f"{scratch_dir}/matches_players").count()
     again = admission.signup_ingest(spark, root, out=scratch_dir, as_of=as_of)
     assert again.count() == got.count()
-    assert spark.read.parquet(f"{scratch_dir}/matches_players").count() == appended
+    assert read_parts(spark, f"{scratch_dir}/matches_players").count() == appended
 
 
 @pytest.mark.parametrize("snap", ["sf0.01", "odd"])
