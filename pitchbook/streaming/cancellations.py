@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchbook.functions.timecols import epoch_micros
 from pitchbook.sources.sinks import default_output
-from pitchbook.streaming.jobs import COUNT_SCHEMA, current_rows, drain, places_left, publish_counts, stream_table
+from pitchbook.streaming.jobs import count_changes, counted, drain, places_left, stream_table
 
 #: For one player and match: the last cancellation, and the times of standing sign-ups with their number of rows.
 STATE_SCHEMA = "cancelled bigint, times array<bigint>, n array<bigint>"
@@ -47,15 +47,14 @@ def stream_cancellations(
     out: str | None = None,
     sources: dict[str, str] | None = None,
     files_per_batch: int = 1,
-    buckets: int = 64,
 ) -> DataFrame:
     """Keep places left of each match current while both sign-ups and cancellations stream in.
 
     A cancellation removes every sign-up of its player and match that is dated
     up to its own time, whichever arrives first, so the result depends neither
     on the order of arrival nor on the micro-batches.  The state store keeps
-    what stands per player and match; the sink keeps one current row per match,
-    to which each micro-batch adds its changes.
+    what stands per player and match; each micro-batch publishes by how much it
+    changes the matches it touches, and readers sum that up.
 
     ``sources`` may name the folders that receive new files of
     ``matches_players`` and ``cancellations``.  Returns ``match_id, capacity,
@@ -75,13 +74,10 @@ def stream_cancellations(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The counts are read twice; kept, they don't run the stateful step again.
-        added = batch.groupBy("match_id").agg(F.sum("change").alias("signups")).persist()
-        publish_counts(spark, table, added, batch_id, buckets, add=True)
-        added.unpersist()
+        count_changes(batch.groupBy("match_id").agg(F.sum("change").alias("signups")), table, batch_id)
 
     drain(changes.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoints/signup_counts")
-    return places_left(spark, root, current_rows(spark, table, COUNT_SCHEMA).select("match_id", "signups"))
+    return places_left(spark, root, counted(spark, table))
 
 
 STREAM_CANCELLATIONS_SQL = """

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -139,103 +139,14 @@ def places_left(spark: SparkSession, root: str, counts: DataFrame) -> DataFrame:
     )
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """Hash bucket ``0 .. buckets-1`` of column ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def count_changes(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Publish the ``match_id, signups`` that micro-batch ``batch_id`` adds to or takes from matches."""
+    write_batch_partition(changes.select("match_id", "signups"), path, batch_id)
 
 
-def all_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every version of every bucket of the table at ``path``; no rows before the first one is written."""
-    full = f"{schema}, bucket int, version bigint"
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
-
-
-def newest_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
-    """The newest version of each bucket of the table at ``path``, or the newest before micro-batch ``before``.
-
-    Each micro-batch notes them in a small file of its own, so the next one
-    opens just that file, however many versions there are.
-    """
-    notes = f"{path}_versions"
-    if before == 0:
-        return {}
-    try:
-        if before is None:
-            noted = spark.read.schema("bucket int, version bigint, batch bigint").parquet(notes)
-            noted = noted.where(F.col("batch") == noted.agg(F.max("batch")).first()[0])
-        else:
-            noted = spark.read.schema("bucket int, version bigint").parquet(f"{notes}/batch={before - 1}")
-        return {r["bucket"]: r["version"] for r in noted.collect()}
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND" or before:
-            raise
-        return {}
-
-
-def current_rows(
-    spark: SparkSession, path: str, schema: str, before: int | None = None, only: list[int] | None = None
-) -> DataFrame:
-    """The rows of a bucketed current table: each bucket at its latest version.
-
-    The table at ``path`` is partitioned by ``bucket`` and ``version`` (the
-    micro-batch that wrote it); a bucket's latest version holds every row of
-    the bucket.  ``before`` ignores versions from that micro-batch on, and
-    ``only`` restricts the buckets.  Only the folders of the latest versions are
-    listed and read, not the history.
-    """
-    full = f"{schema}, bucket int, version bigint"
-    latest = newest_versions(spark, path, before)
-    folders = [f"{path}/bucket={b}/version={v}" for b, v in latest.items() if only is None or b in only]
-    if not folders:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(*folders)
-
-
-def publish_counts(
-    spark: SparkSession, path: str, changes: DataFrame, batch_id: int, buckets: int, add: bool
-) -> None:
-    """Merge per-match sign-up counts into the bucketed current table as version ``batch_id``.
-
-    ``changes`` holds ``match_id, signups``: new totals, or increments when
-    ``add``.  Only the buckets the changes touch are rewritten (their bucket
-    numbers, at most ``buckets`` of them, reach the driver).
-    """
-    updates = changes.select("match_id", "signups", bucket_of("match_id", buckets).alias("bucket"))
-    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-    if touched:
-        merge_counts(spark, path, updates, batch_id, touched, add)
-    latest = newest_versions(spark, path, before=batch_id) | dict.fromkeys(touched, batch_id)
-    noted = spark.createDataFrame(list(latest.items()), "bucket int, version bigint").coalesce(1)
-    noted.write.mode("overwrite").parquet(f"{path}_versions/batch={batch_id}")
-
-
-def merge_counts(
-    spark: SparkSession, path: str, updates: DataFrame, batch_id: int, touched: list[int], add: bool
-) -> None:
-    """Write version ``batch_id`` of the buckets ``touched``: their previous rows with ``updates`` merged in."""
-    previous = current_rows(spark, path, COUNT_SCHEMA, before=batch_id, only=touched).select(
-        "match_id", "signups", "bucket"
-    )
-    if add:
-        merged = previous.join(updates.withColumnRenamed("signups", "_add"), ["match_id", "bucket"], "full").select(
-            "match_id",
-            (F.coalesce(F.col("signups"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("signups"),
-            "bucket",
-        )
-    else:
-        merged = previous.join(updates.select("match_id"), "match_id", "left_anti").unionByName(updates)
-    (
-        merged.withColumn("version", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "version")
-        .parquet(path)
-    )
+def counted(spark: SparkSession, path: str) -> DataFrame:
+    """Sign-ups per match: the sum of what all micro-batches added."""
+    return published(spark, path, COUNT_SCHEMA).groupBy("match_id").agg(F.sum("signups").alias("signups"))
 
 
 def stream_free_places(
@@ -244,34 +155,24 @@ def stream_free_places(
     out: str | None = None,
     source: str | None = None,
     files_per_batch: int = 1,
-    buckets: int = 64,
 ) -> DataFrame:
     """Keep places left of each match current while sign-ups stream in.
 
-    Each streamed row adds one sign-up; rows naming unknown matches are
-    dropped by a stream-static join.  The running count per match lives in
-    the state store (a streaming aggregation in update mode).  The sink keeps
-    one current row per match: matches are hashed into ``buckets`` buckets and
-    each micro-batch rewrites only the buckets it changed, as a new version
-    that merges its counts into the bucket's previous version.  A replayed
-    micro-batch rebuilds the same versions from the same earlier ones.
-    Returns ``match_id, capacity, signups, places_left``.
+    Rows naming unknown matches are dropped by a stream-static join.  Each
+    micro-batch publishes what it adds per match as its own partition, one row
+    for each match it touches, and readers sum them up.  Returns ``match_id,
+    capacity, signups, places_left``.
     """
     out = out or default_output(spark, "stream_free_places", root)
     table = f"{out}/signup_counts"
     known = read_table(spark, root, "match_offer").select(F.col("id").alias("match_id"))
-    counts = (
-        stream_table(spark, root, "matches_players", source, files_per_batch)
-        .join(known, "match_id")
-        .groupBy("match_id")
-        .agg(F.count("*").alias("signups"))
-    )
+    signups = stream_table(spark, root, "matches_players", source, files_per_batch).join(known, "match_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_counts(spark, table, batch, batch_id, buckets, add=False)
+        count_changes(batch.groupBy("match_id").agg(F.count("*").alias("signups")), table, batch_id)
 
-    drain(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoints/signup_counts")
-    return places_left(spark, root, current_rows(spark, table, COUNT_SCHEMA).select("match_id", "signups"))
+    drain(signups.writeStream.foreachBatch(publish), f"{out}/_checkpoints/signup_counts")
+    return places_left(spark, root, counted(spark, table))
 
 
 STREAM_FREE_PLACES_SQL = """
@@ -366,16 +267,13 @@ def stream_signup_ingest(
     source: str | None = None,
     files_per_batch: int = 1,
     hours: float = 4,
-    buckets: int = 64,
 ) -> DataFrame:
     """Streaming booking write path: validate, admit, append, keep places current.
 
     Per micro-batch: rows naming unknown matches go to the quarantine, the
     others are admitted against earlier admissions, admitted rows are
-    appended to the sign-up table, and the admitted rows per match are added
-    to the bucketed current table of sign-up counts (see
-    :func:`stream_free_places`), which keeps one row per match.  Returns each
-    decided row with ``places_after`` (places left after its micro-batch, for
+    appended to the sign-up table, and the number of admitted rows per match is
+    published as in :func:`stream_free_places`.  Returns each decided row with ``places_after`` (places left after its micro-batch, for
     admitted rows) and the micro-batch id.
     """
     out = out or default_output(spark, "stream_signup_ingest", root)
@@ -391,15 +289,15 @@ def stream_signup_ingest(
                               .select("match_id", "player_id", "signed_at", F.lit("unknown_match").alias("reason")),
                               quarantine, batch_id)
         added = admitted.groupBy("match_id").agg(F.count("*").alias("signups"))
-        publish_counts(spark, counts, added, batch_id, buckets, add=True)
+        count_changes(added, counts, batch_id)
 
     stream = stream_table(spark, root, "matches_players", source, files_per_batch)
     drain(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/ingest")
-    after = places_left(
-        spark,
-        root,
-        all_versions(spark, counts, COUNT_SCHEMA).select("match_id", "signups", F.col("version").alias("batch_id")),
-    ).select("match_id", "batch_id", "places_left")
+    # One row per match and micro-batch that admitted someone to it.
+    so_far = F.sum("signups").over(Window.partitionBy("match_id").orderBy("batch_id"))
+    after = places_left(spark, root, published(spark, counts, COUNT_SCHEMA).withColumn("signups", so_far)).select(
+        "match_id", "batch_id", "places_left"
+    )
     return (
         published(spark, decisions, DECISION_SCHEMA)
         .join(after, ["match_id", "batch_id"], "left")
@@ -413,4 +311,4 @@ def stream_signup_ingest(
 
 def current_places(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Places left of every match the streaming ingest has admitted sign-ups for, as of now."""
-    return places_left(spark, root, current_rows(spark, f"{out}/signup_counts", COUNT_SCHEMA).select("match_id", "signups"))
+    return places_left(spark, root, counted(spark, f"{out}/signup_counts"))

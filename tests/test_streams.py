@@ -57,10 +57,6 @@ def test_free_places_survive_a_restart_and_any_batching(spark, scratch_dir):
         os.link(path, os.path.join(source, os.path.basename(path)))
     got = jobs.stream_free_places(spark, root, out=out, source=source)
     assert_same(got, run_sql(root, jobs.STREAM_FREE_PLACES_SQL))
-    current = jobs.current_rows(spark, f"{out}/signup_counts", jobs.COUNT_SCHEMA)
-    assert current.count() == current.select("match_id").distinct().count() == got.count()
-    versions = spark.read.parquet(f"{out}/signup_counts").select("bucket", "version").distinct()
-    assert versions.count() > versions.select("bucket").distinct().count()
 
 
 @pytest.mark.parametrize("snap", ["sf0.001", "odd"])
