@@ -1,6 +1,6 @@
 """Sharding through fixed virtual slots.
 
-A record's key is hashed into one of a few thousand slots, once and for all.
+A record's key and text are hashed into one of a few thousand slots, once and for all.
 Which shard a slot belongs to is a small table that is edited when shards are
 added or sizes drift; each edit is stored as a new version.  Moving a slot
 moves its records together, so most records stay where they are.
@@ -12,15 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchbook.llm.tables import read_texts, stored
-from pitchbook.sources.sinks import ensure_checkpoint_dir, read_latest, write_table
+from pitchbook.llm.tables import read_texts
+from pitchbook.sources.sinks import ensure_checkpoint_dir, read_latest, stored, write_table
 
 SLOTS = 4096
 
 
-def virtual_slot(key: Column, slots: int = SLOTS) -> Column:
-    """The slot of ``key``, 0 to ``slots - 1``; null keys share one slot."""
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+def virtual_slot(key: Column, text: Column, slots: int = SLOTS) -> Column:
+    """The slot of a record, 0 to ``slots - 1``; its text spreads records whose key is null or repeats."""
+    return F.pmod(F.xxhash64(key, text), F.lit(slots)).cast("int")
 
 
 def record_bytes(text: Column) -> Column:
@@ -116,14 +116,14 @@ def balanced_map(totals: DataFrame, path: str | None, shards: int, slots: int =
     return rebalance(totals, path, shards, slots)
 
 
-def with_shard(records: DataFrame, slot_map: DataFrame, key: str, slots: int = SLOTS) -> DataFrame:
+def with_shard(records: DataFrame, slot_map: DataFrame, key: str, text: str, slots: int = SLOTS) -> DataFrame:
     """``records`` with column ``shard``; a column of that name is replaced.
 
     The map has one small row per slot, so it is broadcast and the records
     aren't shuffled.
     """
     names = [c for c in records.columns if c != "shard"]
-    here = virtual_slot(F.col(f"r.`{key}`"), slots) == F.col("m.virtual_slot")
+    here = virtual_slot(F.col(f"r.`{key}`"), F.col(f"r.`{text}`"), slots) == F.col("m.virtual_slot")
     return records.alias("r").join(F.broadcast(slot_map.alias("m")), here).select(
         *[F.col(f"r.`{c}`") for c in names], F.col("m.shard")
     )
@@ -136,10 +136,10 @@ def balanced_shards(
 
     ``slot_map`` is where the map is kept from run to run, so that most
     records stay in their shard; without it, each call starts a new one.  Rows
-    with equal keys share a shard.
+    with equal key and text share a shard.
     """
-    sizes = records.select(virtual_slot(F.col(key), slots).alias("virtual_slot"), record_bytes(F.col(text)).alias("size"))
-    return with_shard(records, balanced_map(slot_totals(sizes), slot_map, shards, slots), key, slots)
+    sizes = records.select(virtual_slot(F.col(key), F.col(text), slots).alias("virtual_slot"), record_bytes(F.col(text)).alias("size"))
+    return with_shard(records, balanced_map(slot_totals(sizes), slot_map, shards, slots), key, text, slots)
 
 
 def slot_map_path(spark: SparkSession) -> str:
@@ -162,7 +162,7 @@ def shard_documents_job(
             "doc_id",
             record_bytes(text).alias("size"),
             F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-            virtual_slot(F.col("doc_id"), slots).alias("virtual_slot"),
+            virtual_slot(F.col("doc_id"), text, slots).alias("virtual_slot"),
         ),
         "document-sizes",
     )
