@@ -2,10 +2,10 @@
 
 Both sides are read as lower-case words of letters and digits.  Wherever a
 text shares a run of five words with an item, the window that lines up with
-the item and has its length is cut out.  Windows and items get SimHash
-fingerprints; blocks of the fingerprints, compared with a bounded number of
-differing bits, find every item within the wanted radius; and the weighted
-overlap of their five-word shingles decides.
+the item and has its length is cut out, to be compared with that item alone.
+Windows and items get SimHash fingerprints; blocks of the fingerprints, met
+with a bounded number of differing bits, find every pair within the wanted
+radius; and the weighted overlap of their five-word shingles decides.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchbook.llm.expressions import run_hashes
-from pitchbook.llm.tables import read_texts, stored
+from pitchbook.llm.tables import read_texts
+from pitchbook.sources.sinks import stored
 
 #: Eight blocks of eight bits.
 BLOCKS = 8
@@ -65,32 +66,33 @@ def weighted_overlap(a: Column, b: Column) -> Column:
 
 
 def similar_windows(windows: DataFrame, items: DataFrame, radius: int, similarity: float) -> DataFrame:
-    """Windows joined with the items of their length that are alike.
-
-    ``windows`` has ``hashes`` (shingles) and ``length`` beside its own
-    columns; a window cut short by an end of its text has fewer hashes than its
-    length.  ``items`` has ``item`` and ``item_hashes``.  Fingerprints that differ in at most
-    ``radius`` bits have a block with at most ``radius // 8`` differing bits:
-    the items are filed under all such values of their blocks, so no pair
-    within the radius is missed.
+    """``windows`` that are alike the item they share a shingle with, with their ``similarity``.
+
+    ``windows`` has ``entry`` (the item) and ``hashes`` (shingles) beside its
+    own columns; ``items`` has ``entry`` and ``item_hashes``.  Fingerprints
+    that differ in at most ``radius`` bits have a block with at most ``radius
+    // 8`` differing bits: the items are filed under all such values of their
+    blocks, so no pair within the radius is missed.  A pair counts at the
+    first block where it meets.
     """
-    flips = [m for m in range(256) if m.bit_count() <= radius // BLOCKS]
+    few = radius // BLOCKS
+    flips = [m for m in range(256) if m.bit_count() <= few]
     filed = (
         items.withColumn("item_bits", simhash(F.col("item_hashes")))
         .withColumn("b", F.explode(blocks(F.col("item_bits"))))
         .withColumn("flip", F.explode(F.array(*[F.lit(m).cast("long") for m in flips])))
-        .select("item", "item_hashes", "item_bits", "b.block", F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
-        .withColumn("length", F.size("item_hashes"))
+        .select("entry", "item_bits", "b.block", F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
     )
-    own = [c for c in windows.columns if c != "length"]
-    cut = windows.withColumn("bits", simhash(F.col("hashes")))
-    looked = cut.withColumn("b", F.explode(blocks(F.col("bits")))).select("*", "b.block", "b.value").drop("b")
-    near = looked.join(filed, ["length", "block", "value"]).where(
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= radius
+    looked = windows.withColumn("bits", simhash(F.col("hashes"))).withColumn("b", F.explode(blocks(F.col("bits"))))
+    apart = F.col("bits").bitwiseXOR(F.col("item_bits"))
+    first = F.array_min(F.transform(F.filter(blocks(apart), lambda b: F.bit_count(b.value) <= few), lambda b: b.block))
+    near = looked.select("*", "b.block", "b.value").drop("b").join(filed, ["entry", "block", "value"]).where(
+        (F.bit_count(apart) <= radius) & (first == F.col("block"))
     )
-    once = near.select(*own, "item", "item_hashes").distinct()
-    alike = once.withColumn("similarity", weighted_overlap(F.col("hashes"), F.col("item_hashes")))
-    return alike.where(F.col("similarity") >= similarity).drop("item_hashes")
+    alike = near.select(*windows.columns).join(items, "entry").withColumn(
+        "similarity", weighted_overlap(F.col("hashes"), F.col("item_hashes"))
+    )
+    return alike.where(F.col("similarity") >= similarity).drop("item_hashes", "hashes")
 
 
 def benchmark_matches(
@@ -115,10 +117,12 @@ def benchmark_matches(
     shingles of the benchmark.
     """
     known = benchmark.select(F.col(item).alias("item"), shingle_hashes(F.col(item_text), words).alias("item_hashes"))
-    known = stored(known.where(F.size("item_hashes") > 0), "benchmark-shingles")
-    n_shingles = known.agg(F.sum(F.size("item_hashes"))).first()[0] or 0
+    known = stored(known.where(F.size("item_hashes") > 0).withColumn("entry", F.xxhash64("item_hashes")), "benchmark-shingles")
+    # Equal items are searched for once.
+    entries = known.select("entry", "item_hashes").dropDuplicates(["entry"])
+    n_shingles = entries.agg(F.sum(F.size("item_hashes"))).first()[0] or 0
     passes = -(-n_shingles // SHINGLES_PER_PASS) or 1
-    places = known.select(F.posexplode("item_hashes").alias("offset", "h"), F.size("item_hashes").alias("length")).distinct()
+    places = entries.select("entry", F.posexplode("item_hashes").alias("offset", "h"), F.size("item_hashes").alias("length"))
     texts = records.select(F.col(key).alias("_key"), shingle_hashes(F.col(text), words).alias("_all"))
     # The outer form keeps Spark from hashing each text once more to filter out those without shingles.
     each = texts.select("_key", "_all", F.posexplode_outer("_all").alias("at", "h"))
@@ -129,14 +133,13 @@ def benchmark_matches(
         hits = each.join(F.broadcast(part), "h")
         first = F.col("at") - F.col("offset")
         lined = hits.select(
-            "_key",
+            "_key", "entry",
             (first + 1).alias("first_word"),
             F.slice("_all", F.greatest(first, F.lit(0)) + 1, F.col("length") + F.least(first, F.lit(0))).alias("hashes"),
-            "length",
         ).distinct()
         found = lined if found is None else found.unionByName(lined)
     windows = stored(found.distinct() if passes > 1 else found, "benchmark-windows")
-    matches = similar_windows(windows, known, radius, similarity)
+    matches = similar_windows(windows, entries, radius, similarity).join(known.select("entry", "item"), "entry")
     return matches.select(F.col("_key").alias(key), "item", "first_word", "similarity")
 
 
