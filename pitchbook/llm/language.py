@@ -16,13 +16,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchbook.llm.mixing import unit_hash
 from pitchbook.llm.tables import read_texts
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 BYTES_AT_ONCE = 1 << 20
+#: A text is ambiguous if less than this share of its sequences was seen in training, as in an unknown language.
+FAMILIAR = 0.7
+
+
+def has_letter(text: str) -> bool:
+    """Whether ``text`` holds a letter; signs such as a fraction or a raised digit are none."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
 
 
 def gram_buckets(text: str):
@@ -54,32 +60,34 @@ def codewords(languages: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """What prediction needs: languages in order, their codewords, weights per bucket and bit, bit weights."""
+    """What prediction needs: languages in order, their codewords, weights per bucket and bit, bit weights, buckets seen."""
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
     bit_weights: np.ndarray
+    seen: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """The language, a score from 0 to 1 and whether the two best languages are too close to tell.
+        """The language, a score from 0 to 1, and whether the text fits two languages or none.
 
         Texts that are null or have no letter are ``und`` with score 0, as are
         all texts if no language was learned.
         """
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0, True
-        margin, n = np.zeros(self.code.shape[1]), 0
+        margin, n, familiar = np.zeros(self.code.shape[1]), 0, 0
         for buckets in gram_buckets(text):
             margin += self.weights.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
             n += len(buckets)
+            familiar += np.count_nonzero(self.seen.take(buckets))
         # The evidence of a text grows with its length, but neighbouring sequences overlap and repeat.
         margin *= min(n, 64) / n
         loss = np.logaddexp(0, -self.code * margin) @ self.bit_weights
         order = np.argsort(loss, kind="stable")
         chance = np.exp(loss[order[0]] - loss)
         score = float(1 / chance.sum())
-        return self.languages[order[0]], score, bool(score < 0.6)
+        return self.languages[order[0]], score, bool(score < 0.6 or familiar < FAMILIAR * n)
 
 
 def gram_counts(texts: DataFrame, text: str, lang: str) -> pd.DataFrame:
@@ -101,8 +109,8 @@ def gram_counts(texts: DataFrame, text: str, lang: str) -> pd.DataFrame:
     return each.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("held")).toPandas()
 
 
-def train(labelled: DataFrame, key: str, text: str, lang: str, per_language: int = 2000) -> LanguageModel:
-    """Learn from about ``per_language`` rows of each language, drawn by a hash of ``key``.
+def train(labelled: DataFrame, text: str, lang: str, per_language: int = 2000) -> LanguageModel:
+    """Learn from about ``per_language`` rows of each language; every row has a draw of its own, also one of many copies.
 
     Rows without text or language are left out.  Only the counts of a fixed
     number of hashed sequences per language reach the driver.
@@ -110,15 +118,16 @@ def train(labelled: DataFrame, key: str, text: str, lang: str, per_language: int
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     rows = {r[0]: r[1] for r in usable.groupBy(lang).count().collect()}
     if not rows:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros(0), np.zeros(BUCKETS, bool))
     part = F.lit(0.0)
     for name, n in rows.items():
         part = F.when(F.col(lang) == name, min(1.0, per_language / n)).otherwise(part)
-    found = gram_counts(usable.where(unit_hash(F.col(key)) < part), text, lang).sort_values("lang")
+    found = gram_counts(usable.where(F.rand(0) < part), text, lang).sort_values("lang")
     languages = found["lang"].tolist()
     shares = np.full((len(languages), BUCKETS), 0.5)
     for row, held in zip(shares, found["held"]):
         row[[h["bucket"] for h in held]] += [h["n"] for h in held]
+    seen = (shares > 0.5).any(axis=0)
     shares /= shares.sum(axis=1, keepdims=True)
     code = codewords(len(languages))
     ones = (code > 0).astype(float)
@@ -126,7 +135,7 @@ def train(labelled: DataFrame, key: str, text: str, lang: str, per_language: int
     # A classifier counts by how surely it tells its two sides apart on average.
     bit_weights = np.abs(np.einsum("lb,bl->b", code, weights @ shares.T)) if code.size else np.zeros(0)
     bit_weights = bit_weights / bit_weights.sum() * len(bit_weights) if bit_weights.sum() else bit_weights
-    return LanguageModel(languages, code, weights.T.astype(np.float32).copy(), bit_weights)
+    return LanguageModel(languages, code, weights.T.astype(np.float32).copy(), bit_weights, seen)
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
@@ -146,7 +155,7 @@ def held_out(key: Column) -> Column:
 
 def document_model(documents: DataFrame) -> LanguageModel:
     """The model learned from labelled documents that aren't held out."""
-    return train(documents.where(~held_out(F.col("doc_id"))), "doc_id", "text", "lang")
+    return train(documents.where(~held_out(F.col("doc_id"))), "text", "lang")
 
 
 def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
