@@ -9,6 +9,7 @@ are many, the value counts as a secret.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from math import inf, log10
 
 import pandas as pd
@@ -63,7 +64,21 @@ def character_cost(c: str) -> float:
     return log10(33)
 
 
-def segments(value: str, start: int, ranks: dict[str, int], longest: int):
+def run_ends(value: str, goes_on: Callable[[str, str], bool]) -> list[int]:
+    """For each place of ``value`` where the run ends in which each character ``goes_on`` from the one before."""
+    ends = list(range(1, len(value) + 1))
+    for place in range(len(value) - 2, -1, -1):
+        if goes_on(value[place], value[place + 1]):
+            ends[place] = ends[place + 1]
+    return ends
+
+
+def repeats_and_walks(value: str) -> tuple[list[int], list[int]]:
+    """Where repeats of one character end, and where walks over neighbouring keys do."""
+    return run_ends(value, str.__eq__), run_ends(value.lower(), lambda a, b: a + b in NEXT_KEYS)
+
+
+def segments(value: str, start: int, ranks: dict[str, int], longest: int, runs: tuple[list[int], list[int]]):
     """Segments of ``value`` that begin at ``start``: their end and guesses (log10).
 
     Single characters; known words, also with capitals and look-alike signs;
@@ -79,16 +94,11 @@ def segments(value: str, start: int, ranks: dict[str, int], longest: int):
             yield end, log10(rank + 1) + (0.3 if part != plain else 0.0) + (0.6 if plain not in ranks else 0.0)
     if date := DATE.match(value, start):
         yield date.end(), log10(365 * 100)
-    end = start + 1
-    while end < len(value) and value[end] == value[start]:
-        end += 1
-    if end - start >= 3:
-        yield end, character_cost(value[start]) + log10(end - start)
-    end = start + 1
-    while end < len(value) and value[end - 1 : end + 1].lower() in NEXT_KEYS:
-        end += 1
-    if end - start >= 3:
-        yield end, log10(47 * 2) + log10(end - start)
+    repeat, walk = runs[0][start], runs[1][start]
+    if repeat - start >= 3:
+        yield repeat, character_cost(value[start]) + log10(repeat - start)
+    if walk - start >= 3:
+        yield walk, log10(47 * 2) + log10(walk - start)
 
 
 def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
@@ -99,9 +109,9 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
     """
     ranks = DEFAULT_RANKS if ranks is None else ranks
     longest = max(map(len, ranks), default=0)
-    best = [0.0] + [inf] * len(value)
+    best, runs = [0.0] + [inf] * len(value), repeats_and_walks(value)
     for start in range(len(value)):
-        for end, cost in segments(value, start, ranks, longest):
+        for end, cost in segments(value, start, ranks, longest, runs):
             best[end] = min(best[end], best[start] + cost)
     return best[-1]
 
