@@ -115,8 +115,8 @@ RULES = (
 )
 
 #: A sentence ends at a full stop, colon, semicolon, question or exclamation mark before white space, or at an empty line,
-#: which may hold comment signs.  The full stop of ``v. 2.0`` ends none.
-SENTENCE_END = re.compile(r"[.:;?!]+(?<!\b[vV]\.)\s+|\n[\s#*/]*\n|\Z")
+#: which may hold comment signs.  A run of signs is tried once, from its start.  The full stop of ``v. 2.0`` ends none.
+SENTENCE_END = re.compile(r"(?<![.:;?!])[.:;?!]++(?<!\b[vV]\.)\s+|\n[\s#*/]*\n|\Z")
 NOT_WORD = re.compile(r"[^a-z0-9]+")
 
 #: Each known sentence holds one of these, so others needn't be looked up.
