@@ -1,11 +1,9 @@
-"""Reading the text tables, and keeping intermediate results on shared storage."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchbook.sources.sinks import ensure_checkpoint_dir, write_table
-
 #: White space that separates words: the space and the ASCII controls from tab to carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -13,13 +11,3 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 def read_texts(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Table ``table`` of the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under the session's checkpoint folder and read back.
-
-    Later steps then start from the files: nothing before them is computed
-    again, also not when executors are lost, and Spark knows the table's size
-    when it picks a join.  The cluster clears the checkpoint folder.
-    """
-    return write_table(df, f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}")

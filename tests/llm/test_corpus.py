@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pitchbook.llm import components, decontamination, mixing, preferences, sharding, simhash
+from pitchbook.llm import decontamination, mixing, preferences, sharding, simhash
 from pitchbook.llm.tables import read_texts
 from pitchbook.sources.sinks import read_latest
+from pitchbook.operators import components
 from tests.conftest import snapshot
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -233,3 +234,22 @@ def test_copies_and_benchmark_items_go_whatever_their_ids(spark):
     held = [(None, f"before {item} after"), (None, own[0]), (5, item), (5, own[1])]
     kept = corpus_pipeline.without_benchmark_items(spark, table(held), root).collect()
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, own[0]), (5, own[1])])
+
+
+def test_shards_stay_even_when_ids_are_null_or_repeat(spark):
+    # Made-up texts; a third of the ids are null and a third are 5.
+    rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 5 ELSE id END AS id", "concat('some text ', id) AS text")
+    sizes = [r[0] for r in sharding.balanced_shards(rows, "id", "text", shards=8).groupBy("shard").agg(F.sum(F.length("text"))).select(F.col("sum(length(text))")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
+
+
+def test_windows_meet_only_items_they_share_words_with(spark):
+    # Made-up texts: 300 items of one length, each in one text, so plain pairs would be 90,000.
+    draw = random.Random(5)
+    items = [(k, " ".join(f"w{draw.randrange(10**6)}" for _ in range(20))) for k in range(300)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    known = table.select(F.col("item_id").alias("entry"), decontamination.shingle_hashes(F.col("text"), 5).alias("item_hashes"))
+    windows = known.withColumnRenamed("item_hashes", "hashes")
+    found = decontamination.similar_windows(windows, known, radius=23, similarity=0.8)
+    assert sorted(r.entry for r in found.collect()) == list(range(300))
+    assert decontamination.benchmark_matches(table, "item_id", "text", table, "item_id", "text").count() == 300
