@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pitchbook.functions.timecols import band_holds, epoch_seconds, month_start, ntz, seconds_of_day
 from pitchbook.operators.holdings import CANCELLATION, SIGNUP, holding_changes
-from pitchbook.operators.ranking import competition_rank
+from pitchbook.operators.ranking import competition_rank, top_k_per_group
+from pitchbook.sources.sinks import cut_lineage
 from pitchbook.sources.tables import DEFAULT_AS_OF, DESK_ACCOUNTS, read_table
 
 # ---------------------------------------------------------------- match_lineups
@@ -164,7 +165,8 @@ def match_invitations(
     place, but for those who signed up for a match within ``hours`` of it.
 
     A match with ``p`` places and ``b`` such busy visitors finds its guests among
-    the first ``p + b`` visitors of its stadium, so only those are joined to it.
+    the first ``p + b`` visitors of its stadium, so only those are joined to it,
+    and no more than the most that any match needs are ranked for a stadium.
     """
     h = int(hours * 3600)
     stadiums = read_table(spark, root, "stadiums").select(F.col("id").alias("stadium_id"), "max_players")
@@ -190,14 +192,14 @@ def match_invitations(
     engaged = signups.join(near, "match_id").select("player_id", "_busy").distinct()
     engaged = engaged.join(visits.select("player_id", "stadium_id"), "player_id").withColumn("_b", F.floor(F.col("_busy") / h))
     around = F.explode(F.array(*[F.floor(F.col("_s") / h) + d for d in (-1, 0, 1)]))
-    busy = (
+    busy = cut_lineage(
         engaged.join(open_matches.select("match_id", "stadium_id", "_s", around.alias("_b")), ["stadium_id", "_b"])
         .where(F.abs(F.col("_s") - F.col("_busy")) <= h).select("match_id", "player_id").distinct()
     )
     n_busy = busy.groupBy("match_id").agg(F.count("*").alias("n_busy"))
-    order = Window.partitionBy("stadium_id").orderBy(F.desc("visits"), "player_id")
-    ranked = visits.withColumn("_rank", F.row_number().over(order))
     wanted = open_matches.join(n_busy, "match_id", "left").withColumn("_last", F.col("free") + F.coalesce("n_busy", F.lit(0)))
+    most = wanted.agg(F.coalesce(F.max("_last"), F.lit(0))).first()[0]
+    ranked = top_k_per_group(visits, ["stadium_id"], [F.desc("visits"), F.col("player_id")], most, "_rank")
     able = wanted.join(ranked, "stadium_id").where("_rank <= _last").join(busy, ["match_id", "player_id"], "left_anti")
     place = F.row_number().over(Window.partitionBy("match_id").orderBy("_rank")).cast("int")
     return able.withColumn("position", place).where("position <= free").select("match_id", "player_id", "visits", "position")

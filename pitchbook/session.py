@@ -22,6 +22,8 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.autoBroadcastJoinThreshold": "32m",
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        # Rankings that keep the first rows of each group drop the others before they shuffle, up to so many rows kept.
+        "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
