@@ -3,7 +3,8 @@
 A value such as the one in ``pwd is ...`` may be a placeholder or a real
 secret.  It is split into the words, dates, repeats, keyboard walks and single
 characters that an attacker would need the fewest guesses for; if even those
-are many, the value counts as a secret.
+are many, the value counts as a secret.  Words cost by how common they are in
+the texts themselves, so that ordinary prose after "the secret is" passes.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ COMMON_WORDS = (
     "value string token key access private public the and for with not this that from correct horse battery staple"
 ).split()
 
+SENTENCE_SIGNS = ".,;:!?)"
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 LOOK_ALIKES = str.maketrans("@$013457!", "asoieastl"[:9])
 DATE = re.compile(r"(?:19|20)\d\d[-/.]?[01]\d[-/.]?[0-3]\d|[0-3]?\d[-/.][01]?\d[-/.](?:19|20)?\d\d|(?:19|20)\d\d")
@@ -119,6 +121,22 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
 DEFAULT_RANKS = {word: k for k, word in enumerate(COMMON_WORDS, 1)}
 
 
+def word_ranks(texts: DataFrame, text: str, words: int = 50_000) -> dict[str, int]:
+    """The ``words`` most frequent words of all texts, in lower case, with their rank from 1, and the common ones in passwords.
+
+    Words are runs of 3 to 24 letters that touch no digit.  Values after a
+    credential word don't count, so a secret doesn't become a word by being
+    repeated.  Equally frequent words rank in alphabetical order.
+    """
+    prose = F.regexp_replace(text, f"(?i){CONTEXT.pattern}", " ")
+    each = texts.select(F.explode(F.split(F.lower(prose), r"[^\p{L}\p{N}_]+")).alias("word"))
+    counts = each.where(F.col("word").rlike(r"^\p{L}{3,24}$")).groupBy("word").count()
+    # The number of words bounds what reaches the driver.
+    frequent = counts.orderBy(F.desc("count"), "word").limit(words).select("word").collect()
+    ranks = {row.word: k for k, row in enumerate(frequent, 1)}
+    return ranks | {word: min(k, ranks.get(word, k)) for word, k in DEFAULT_RANKS.items()}
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The stretches that ``spans`` cover together, in order; spans that touch form one stretch."""
     whole: list[tuple[int, int]] = []
@@ -130,13 +148,14 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return whole
 
 
-def secret_spans(text: str | None, hardest: float = 8.0) -> list[tuple[int, int, str]]:
+def secret_spans(text: str | None, hardest: float = 8.0, ranks: dict[str, int] | None = None) -> list[tuple[int, int, str]]:
     """Secrets of a text as start, end (exclusive, in characters) and kind, in order.
 
     Kinds: ``assign`` (a credential word, a sign and a value of six or more
     characters), ``access`` (an access key id), ``hex`` (24 or more hexadecimal
     digits) and ``guess``: a value after a credential word that takes at least
     10 to the power ``hardest`` guesses and isn't covered whole by the others.
+    Signs that may end a sentence add no guesses at the end of a value.
     """
     if not text:
         return []
@@ -153,7 +172,7 @@ def secret_spans(text: str | None, hardest: float = 8.0) -> list[tuple[int, int,
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
             covered = at < len(taken) and taken[at][0] <= start and end <= taken[at][1]
-            if not covered and guess_cost(text[start:end]) >= hardest:
+            if not covered and guess_cost(text[start:end].rstrip(SENTENCE_SIGNS), ranks) >= hardest:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -161,12 +180,13 @@ def secret_spans(text: str | None, hardest: float = 8.0) -> list[tuple[int, int,
 KINDS = ("assign", "access", "hex", "guess")
 
 
-def find_secrets(text: Column, hardest: float = 8.0) -> Column:
+def find_secrets(text: Column, hardest: float = 8.0, ranks: dict[str, int] | None = None) -> Column:
     """Column version of :func:`secret_spans`: an array of structs ``start``, ``end``, ``kind``; empty for null."""
 
     @F.pandas_udf("array<struct<start: int, end: int, kind: string>>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("start", "end", "kind"), s)) for s in secret_spans(t, hardest)] for t in texts], dtype=object)
+        found = (secret_spans(t, hardest, ranks) for t in texts)
+        return pd.Series([[dict(zip(("start", "end", "kind"), s)) for s in spans] for spans in found], dtype=object)
 
     return of(text)
 
@@ -178,7 +198,9 @@ def joined_spans(spans: Column) -> Column:
 
 def document_secrets_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the number of secrets by kind, all their places, and a digest of the known shapes."""
-    found = read_texts(spark, root, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+    documents = read_texts(spark, root, "documents").select("doc_id", "text")
+    ranks = word_ranks(documents, "text")
+    found = documents.select("doc_id", find_secrets(F.col("text"), ranks=ranks).alias("found"))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
