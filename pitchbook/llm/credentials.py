@@ -14,10 +14,11 @@ from collections.abc import Callable
 from math import inf, log10
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchbook.llm.tables import read_texts
+from pitchbook.sources.sinks import stored
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -122,17 +123,21 @@ DEFAULT_RANKS = {word: k for k, word in enumerate(COMMON_WORDS, 1)}
 
 
 def word_ranks(texts: DataFrame, text: str, words: int = 50_000) -> dict[str, int]:
-    """The ``words`` most frequent words of all texts, in lower case, with their rank from 1, and the common ones in passwords.
+    """The most frequent words of all texts, ``words`` at most, in lower case with their rank from 1, and those common in passwords.
 
     Words are runs of 3 to 24 letters that touch no digit.  Values after a
     credential word don't count, so a secret doesn't become a word by being
-    repeated.  Equally frequent words rank in alphabetical order.
+    repeated.  Equally frequent words rank in alphabetical order, and are left
+    out together if they are too many; so are words that occur only once.
     """
     prose = F.regexp_replace(text, f"(?i){CONTEXT.pattern}", " ")
     each = texts.select(F.explode(F.split(F.lower(prose), r"[^\p{L}\p{N}_]+")).alias("word"))
-    counts = each.where(F.col("word").rlike(r"^\p{L}{3,24}$")).groupBy("word").count()
-    # The number of words bounds what reaches the driver.
-    frequent = counts.orderBy(F.desc("count"), "word").limit(words).select("word").collect()
+    counts = stored(each.where(F.col("word").rlike(r"^\p{L}{3,24}$")).groupBy("word").count().where("count > 1"), "word_counts")
+    # One row per count tells down to which count the words are few enough, so no more than these reach the driver.
+    so_far = F.sum("n").over(Window.orderBy(F.desc("count")))
+    enough = counts.groupBy("count").agg(F.count("*").alias("n")).withColumn("so_far", so_far).where(F.col("so_far") <= words)
+    least = enough.agg(F.min("count")).first()[0]
+    frequent = sorted(counts.where(F.col("count") >= F.lit(least)).collect(), key=lambda row: (-row["count"], row.word))
     ranks = {row.word: k for k, row in enumerate(frequent, 1)}
     return ranks | {word: min(k, ranks.get(word, k)) for word, k in DEFAULT_RANKS.items()}
 
