@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import Counter
 
 import pandas as pd
@@ -13,32 +12,34 @@ from pitchbook.functions.timecols import epoch_micros
 from pitchbook.sources.sinks import default_output
 from pitchbook.streaming.jobs import count_changes, counted, drain, places_left, stream_table
 
-#: For one player and match: the last cancellation, and the times of standing sign-ups with their number of rows.
-STATE_SCHEMA = "cancelled bigint, times array<bigint>, n array<bigint>"
+#: For one match: players with the times and number of rows of their standing sign-ups; number 0 marks a last cancellation.
+STATE_SCHEMA = "player array<bigint>, at array<bigint>, n array<bigint>"
 
 
 def standing_changes(key, batches, state):
-    """How the number of standing sign-ups of one player and match changes with new events.
+    """How the number of standing sign-ups of one match changes with new events.
 
-    A cancellation removes the sign-ups up to its time, also those that come
-    later, so the last cancellation and the sign-ups after it are all that must
-    be remembered.  Gives a row whenever a sign-up arrived, also if it doesn't stand.
+    A cancellation removes the player's sign-ups up to its time, also those
+    that come later, so each player's last cancellation and the sign-ups after
+    it are all that must be remembered.  Gives a row whenever a sign-up
+    arrived, also if it doesn't stand.
     """
-    cancelled, times, n = state.get if state.exists else (None, [], [])
-    standing, before, signed = Counter(dict(zip(times, n))), sum(n), False
+    known = list(zip(*state.get)) if state.exists else []
+    cancelled = {player: at for player, at, n in known if not n}
+    standing = Counter({(player, at): n for player, at, n in known if n})
+    before, signed = standing.total(), False
     for rows in batches:
-        dropped = rows.loc[rows["cancels"], "at"]
-        if len(dropped):
-            cancelled = int(dropped.max()) if cancelled is None else max(cancelled, int(dropped.max()))
-        added = rows.loc[~rows["cancels"], "at"]
-        signed = signed or len(added) > 0
-        standing.update(added.tolist())
-    times = sorted(standing)
-    times = times[bisect_right(times, cancelled):] if cancelled is not None else times
-    n = [standing[t] for t in times]
-    state.update((cancelled, times, n))
-    if signed or sum(n) != before:
-        yield pd.DataFrame({"match_id": [key[0]], "change": [sum(n) - before]})
+        for player, at, cancels in zip(rows["player_id"].tolist(), rows["at"].tolist(), rows["cancels"].tolist()):
+            if cancels:
+                cancelled[player] = max(at, cancelled.get(player, at))
+            else:
+                standing[player, at] += 1
+                signed = True
+    left = [(player, at, n) for (player, at), n in standing.items() if player not in cancelled or at > cancelled[player]]
+    state.update(tuple(map(list, zip(*left, *((player, at, 0) for player, at in cancelled.items())))))
+    change = sum(n for _, _, n in left) - before
+    if signed or change:
+        yield pd.DataFrame({"match_id": [key[0]], "change": [change]})
 
 
 def stream_cancellations(
@@ -53,7 +54,7 @@ def stream_cancellations(
     A cancellation removes every sign-up of its player and match that is dated
     up to its own time, whichever arrives first, so the result depends neither
     on the order of arrival nor on the micro-batches.  The state store keeps
-    what stands per player and match; each micro-batch publishes by how much it
+    what stands in each match; each micro-batch publishes by how much it
     changes the matches it touches, and readers sum that up.
 
     ``sources`` may name the folders that receive new files of
@@ -69,7 +70,7 @@ def stream_cancellations(
         return stream.select("match_id", "player_id", epoch_micros(at).alias("at"), F.lit(cancels).alias("cancels"))
 
     both = events("matches_players", "signed_at", False).unionAll(events("cancellations", "cancelled_at", True))
-    changes = both.groupBy("match_id", "player_id").applyInPandasWithState(
+    changes = both.groupBy("match_id").applyInPandasWithState(
         standing_changes, "match_id bigint, change bigint", STATE_SCHEMA, "update", "NoTimeout"
     )
 

@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pitchbook.plans import maintenance
 from pitchbook.streaming import cancellations, jobs
@@ -162,6 +164,27 @@ def test_cancellations_remove_signups_whatever_the_order(spark, scratch_dir, sna
     assert_same(got, expected)
 
 
+class State:
+    """The state of one match, as Spark hands it to the job."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 6), st.booleans()), min_size=1, max_size=6), max_size=6))
+def test_standing_signups_of_a_match_in_any_micro_batches(batches):
+    state, total = State(), 0
+    for batch in batches:
+        rows = pd.DataFrame(batch, columns=["player_id", "at", "cancels"])
+        total += sum(int(found["change"].sum()) for found in cancellations.standing_changes((7,), [rows[:2], rows[2:]], state))
+    events = [event for batch in batches for event in batch]
+    last = {player: max(at for p, at, cancels in events if cancels and p == player) for player, _, c in events if c}
+    assert total == sum(not cancels and at > last.get(player, -1) for player, at, cancels in events)
+
+
 def test_ingest_of_unknown_matches_only(spark, scratch_dir):
     root = snapshot("sf0.001")
     source = os.path.join(scratch_dir, "incoming")
