@@ -77,8 +77,8 @@ def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
         F.col("value").alias("line"), F.split("value", "\t").alias("fields"), F.col("_metadata.file_path").alias("file")
     )
     is_names = F.size(F.array_except("fields", declared)) == 0
-    # One row per file.
-    names = lines.where(is_names).groupBy("file").agg(F.first("fields").alias("names"))
+    # One row per file, sent to every task: a shuffle on the file would bring all lines of a large file into one.
+    names = F.broadcast(lines.where(is_names).groupBy("file").agg(F.first("fields").alias("names")))
     rows = lines.where(~is_names).join(names, "file", "left").withColumn("names", F.coalesce("names", declared))
     whole = F.size("fields") == F.size("names")
     texts = rows.select("line", "names", whole.alias("whole"), F.when(whole, F.transform("fields", _unescaped)).alias("texts"))
