@@ -12,11 +12,11 @@ Three facts keep the fold small and parallel:
   later repeat clashes, either with that row or with whatever blocked it;
 * of a player's matches with the same start, only the first one arrived for can
   be admitted, so the fold sees one request per player and start;
-* requests whose starts lie in different chains (runs of starts with gaps of
-  at most ``hours``) can never clash, so each chain folds on its own.
+* requests whose starts lie in different chains (see :func:`chain_ids`) can
+  never clash, so each chain folds on its own.
 
-A chain holds one player's distinct start times of one stretch of the schedule
-without a gap.  With matches round the clock that can be the whole schedule;
+A chain holds one player's distinct start times of one or more stretches of the
+schedule.  With matches round the clock that can be the whole schedule;
 its length is bounded by the number of start times, not by how many rows the
 player has, and the fold takes a binary search for each.  Chains are
 hash-distributed, sorted within their partition and folded in one
